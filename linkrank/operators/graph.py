@@ -41,13 +41,14 @@ def distribute_rank(state: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     Returns keys, ``pos`` (1-based), ``src``, ``dst`` and ``share = rank / out_degree``.
     Repeated titles each send their own shares. Narrow: no shuffle.
     """
+    per_record = state.select(
+        *keys,
+        F.col("title").alias("src"),
+        F.try_divide(F.col("rank"), out_degree("links")).alias("share"),
+        "links",
+    )
     return (
-        state.select(
-            *keys,
-            F.col("title").alias("src"),
-            (F.col("rank") / out_degree("links")).alias("share"),
-            F.posexplode("links").alias("pos", "dst"),
-        )
+        per_record.select(*keys, "src", "share", F.posexplode("links").alias("pos", "dst"))
         .filter(F.col("dst") != "")
         .select(*keys, (F.col("pos") + 1).cast("int").alias("pos"), "src", "dst", "share")
     )
@@ -97,12 +98,11 @@ def kept_edges(kept: DataFrame) -> DataFrame:
     self links stay. Grouping by ``src`` first needs no shuffle when ``kept`` is
     already partitioned by title.
     """
+    per_page = kept.select(
+        F.col("title").alias("src"), out_degree("links").alias("out_degree"), "links"
+    )
     return (
-        kept.select(
-            F.col("title").alias("src"),
-            out_degree("links").alias("out_degree"),
-            F.explode("links").alias("dst"),
-        )
+        per_page.select("src", "out_degree", F.explode("links").alias("dst"))
         .filter(F.col("dst") != "")
         .groupBy("src", "dst", "out_degree")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -116,10 +116,11 @@ def link_edges(kept: DataFrame, pages: DataFrame) -> DataFrame:
     in positions.
     """
     page_titles = pages.select(F.col("title").alias("dst"), F.lit(True).alias("_is_page"))
-    edges = kept.select(
-        F.col("title").alias("src"),
-        out_degree("links").alias("out_degree"),
-        F.posexplode("links").alias("pos", "dst"),
+    per_page = kept.select(
+        F.col("title").alias("src"), out_degree("links").alias("out_degree"), "links"
+    )
+    edges = per_page.select(
+        "src", "out_degree", F.posexplode("links").alias("pos", "dst")
     ).filter(F.col("dst") != "")
     return edges.join(page_titles, "dst", "left").select(
         "src",

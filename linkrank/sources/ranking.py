@@ -38,11 +38,14 @@ def ranking_quarantine(lines: DataFrame, keys: tuple[str, ...] = ("line_id", "ru
     return lines.filter(~ranking_parts("value")["ok"]).select(*keys, "value")
 
 
+def ranking_line(title: str = "title", rank: str = "rank"):
+    """Column ``title<TAB>rank`` with the rank in the rank-file layout."""
+    return F.concat(F.col(title), F.lit("\t"), double_text(rank))
+
+
 def format_ranking(ranking: DataFrame) -> DataFrame:
     """``line``: ``title<TAB>rank`` with the rank in the rank-file layout."""
-    return ranking.select(
-        F.concat(F.col("title"), F.lit("\t"), double_text("rank")).alias("line")
-    )
+    return ranking.select(ranking_line().alias("line"))
 
 
 def write_ranking(
@@ -56,7 +59,7 @@ def write_ranking(
     """
     spark = ranking.sparkSession
     ensure_absent(spark, path)
-    lines = ranking.select(order_column, format_ranking(ranking)["line"].alias("line"))
+    lines = ranking.select(order_column, ranking_line().alias("line"))
     (
         lines.orderBy(order_column)
         .select("line")
