@@ -65,7 +65,10 @@ def build_link_graph(lines: DataFrame, keys: Sequence[str] = ("line_id",)) -> Da
     their row. Narrow: no shuffle.
     """
     parsed = _with_parsed(lines, keys, title=last_title("value"), _raw=raw_link_tokens("value"))
-    return parsed.select(*keys, "title", clean_link_tokens("_raw").alias("links"))
+    # A second one-element generator keeps later filters on ``links`` from
+    # being pushed below it, which would clean every token list twice.
+    cleaned = F.inline(F.array(F.struct(clean_link_tokens("_raw").alias("links"))))
+    return parsed.select(*keys, "title", cleaned)
 
 
 def extract_links(lines: DataFrame, keys: Sequence[str] = ("line_id",)) -> DataFrame:

@@ -28,7 +28,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import (
@@ -38,7 +38,7 @@ from linkrank.operators.graph import (
     kept_edges,
     sum_inbound,
 )
-from linkrank.workspace import reliable_checkpoint
+from linkrank.workspace import new_work_dir, reliable_checkpoint, remove_own_output
 
 DEFAULT_DAMPING = 0.85
 DEFAULT_ITERATIONS = 10
@@ -63,14 +63,17 @@ class RankGraph:
         self.num_partitions = num_partitions or int(
             spark.conf.get("spark.sql.shuffle.partitions")
         )
-        self.senders = drop_dangling(state.select("title", "rank", "links"))
+        # Round 1 and the kept lists both read the records: parse them once.
+        self.senders = drop_dangling(state.select("title", "rank", "links")).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         kept = self.senders.groupBy("title").agg(F.max("links").alias("links"))
         self.kept = kept.repartition(self.num_partitions, "title").persist(
             StorageLevel.MEMORY_AND_DISK
         )
         self.pages = self.kept.select("title")
         self.edges = kept_edges(self.kept).persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached = [self.kept, self.edges]
+        self._cached = [self.senders, self.kept, self.edges]
 
     def __enter__(self) -> RankGraph:
         return self
@@ -169,35 +172,43 @@ def rank_until_converged(
     tolerance: float = 1e-10,
     max_rounds: int = 500,
     damping: float = DEFAULT_DAMPING,
-    checkpoint_every: int = DEFAULT_CHECKPOINT_EVERY,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Repeat rounds until no page's rank moves by more than ``tolerance``.
 
     Returns title, rank and ``rounds`` (rounds run, the same on every row). The
     change is measured against the previous round; for round 1, against the
     page's starting rank (the greatest among its records).
+
+    Each round is written, with every page's change, as a parquet table under
+    ``work_dir`` (a fresh folder under the checkpoint folder by default) and read
+    back: the lineage and Spark's size estimates restart every round, however
+    many rounds run. Tables of rounds no longer needed are removed as the run
+    goes; only the final round's table stays.
     """
+    spark = state.sparkSession
+    work_dir = work_dir or new_work_dir(spark, "converge")
     with RankGraph(state, damping) as graph:
         previous = graph.senders.groupBy("title").agg(F.max("rank").alias("rank"))
-        held: list[DataFrame] = []
-        last_round, ranks = 0, None
-        for r, ranks in graph.rounds(max_rounds, checkpoint_every):
-            ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(ranks)
-            moved = (
-                ranks.join(previous.withColumnRenamed("rank", "_before"), "title", "left")
-                .agg(F.max(F.abs(F.col("rank") - F.coalesce("_before", F.lit(0.0)))))
-                .first()[0]
+        ranks = graph.first_round()
+        r, written = 1, []
+        while True:
+            path = f"{work_dir}/round={r:04d}"
+            watch = Observation(f"moved-{r}")
+            ranks.join(previous.withColumnRenamed("rank", "_before"), "title", "left").select(
+                "title",
+                "rank",
+                F.abs(F.col("rank") - F.coalesce("_before", F.lit(0.0))).alias("_moved"),
+            ).observe(watch, F.max("_moved").alias("moved")).write.mode("errorifexists").parquet(
+                path
             )
-            last_round = r
-            while len(held) > 2:
-                held.pop(0).unpersist()
-            previous = ranks
-            if moved is None or moved <= tolerance:
+            written.append(path)
+            moved = watch.get["moved"]
+            previous = spark.read.parquet(path).select("title", "rank")
+            while len(written) > 2:
+                remove_own_output(spark, written.pop(0))
+            if moved is None or moved <= tolerance or r >= max_rounds:
                 break
-        result = reliable_checkpoint(
-            ranks.select("title", "rank", F.lit(last_round).cast("int").alias("rounds"))
-        )
-        for df in held:
-            df.unpersist()
-        return result
+            ranks = graph.step(previous)
+            r += 1
+        return previous.withColumn("rounds", F.lit(r).cast("int"))

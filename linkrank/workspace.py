@@ -57,6 +57,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
+def remove_own_output(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job wrote earlier in the same run (never an input)."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def write_is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its _SUCCESS marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
