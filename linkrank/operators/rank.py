@@ -31,9 +31,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from linkrank.functions.text import out_degree
 from linkrank.operators.graph import (
     damped,
-    distribute_rank,
     drop_dangling,
     kept_edges,
     sum_inbound,
@@ -63,17 +63,54 @@ class RankGraph:
         self.num_partitions = num_partitions or int(
             spark.conf.get("spark.sql.shuffle.partitions")
         )
-        # Round 1 and the kept lists both read the records: parse them once.
-        self.senders = drop_dangling(state.select("title", "rank", "links")).persist(
-            StorageLevel.MEMORY_AND_DISK
+        # Round 1's shares and the kept lists are both keyed by page title, so a
+        # single aggregation over the records and their shares yields both: one
+        # pass over the records, one shuffle, and round 1 needs no join.
+        self.senders = drop_dangling(state.select("title", "rank", "links"))
+        # Each record emits its own list under its title and one share per
+        # non-empty link under the target; the share is fixed per record by a
+        # one-element generator first, so it is not recomputed per link.
+        with_share = self.senders.select(
+            "title",
+            "links",
+            F.inline(
+                F.array(
+                    F.struct(
+                        F.try_divide(F.col("rank"), out_degree("links")).alias("_share")
+                    )
+                )
+            ),
+        )
+        messages = F.concat(
+            F.array(
+                F.struct(
+                    F.col("title").alias("key"),
+                    F.col("links").alias("links"),
+                    F.lit(None).cast("double").alias("share"),
+                )
+            ),
+            F.transform(
+                F.filter("links", lambda x: x != ""),
+                lambda x: F.struct(
+                    x.alias("key"),
+                    F.lit(None).cast("array<string>").alias("links"),
+                    F.col("_share").alias("share"),
+                ),
+            ),
+        )
+        rows = with_share.select(F.inline(messages))
+        first = (
+            rows.groupBy("key")
+            .agg(F.max("links").alias("links"), F.sum("share").alias("inbound"))
+            .filter(F.col("links").isNotNull())
+            .withColumnRenamed("key", "title")
         )
-        kept = self.senders.groupBy("title").agg(F.max("links").alias("links"))
-        self.kept = kept.repartition(self.num_partitions, "title").persist(
+        self.kept = first.repartition(self.num_partitions, "title").persist(
             StorageLevel.MEMORY_AND_DISK
         )
         self.pages = self.kept.select("title")
         self.edges = kept_edges(self.kept).persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached = [self.senders, self.kept, self.edges]
+        self._cached = [self.kept, self.edges]
 
     def __enter__(self) -> RankGraph:
         return self
@@ -95,7 +132,10 @@ class RankGraph:
 
     def first_round(self) -> DataFrame:
         """Round 1: every record sends its own rank, duplicates included."""
-        return self._update(sum_inbound(distribute_rank(self.senders)))
+        return self.kept.select(
+            "title",
+            damped(F.coalesce(F.col("inbound"), F.lit(0.0)), self.damping).alias("rank"),
+        )
 
     def shares(self, ranks: DataFrame) -> DataFrame:
         """``(src, dst, share, n)``: what each kept edge carries from ``ranks``.

@@ -191,6 +191,9 @@ FROM line_status GROUP BY dump"""
 SEED_RANKS_SQL = f"""WITH {_PARSED}
 SELECT line_id, title, links, 1.0::DOUBLE / (SELECT n FROM n) AS rank FROM graph"""
 
+LINK_GRAPH_JOB_SQL = f"""WITH {_PARSED}
+SELECT title, 1.0::DOUBLE / (SELECT n FROM n) AS rank, links FROM graph"""
+
 OUT_DEGREES_SQL = f"""WITH {_PARSED}
 SELECT line_id, title, {_DEGREE.format(l="links")}::INTEGER AS out_degree FROM graph"""
 

@@ -17,9 +17,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_wiki_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread a corpus read in fewer tasks than the cluster has cores.
+
+    Parsing dominates the cost of every corpus job, and a table stored as a
+    few large row groups scans in only a few tasks. When the scan yields fewer
+    partitions than ``spark.default.parallelism`` the lines are redistributed
+    round-robin first; a large corpus, read in many tasks, is left untouched.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
+def read_wiki_lines(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
     """The raw corpus table: ``line_id, dump, loaded_at, value``, one page per row."""
-    return read_table(spark, tables_dir, "wiki_lines")
+    lines = read_table(spark, tables_dir, "wiki_lines")
+    return spread_lines(lines) if spread else lines
 
 
 def read_pages(lines: DataFrame, dumps: Iterable[str] | None = None) -> DataFrame:
