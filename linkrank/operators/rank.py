@@ -190,7 +190,7 @@ def rank_pages(
 ) -> DataFrame:
     """Run ``iterations`` damped rounds; one row per page: title, rank, links.
 
-    No convergence test, as the original jobs. The result is checkpointed, so
+    No convergence test: the round count is fixed. The result is checkpointed, so
     it stays valid after the cached graph is released.
     """
     if iterations < 1:

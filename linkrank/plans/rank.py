@@ -86,7 +86,7 @@ def rank_corpus_top100(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_corpus_round9(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documented run: the 100 best pages by their rank after round 9."""
+    """The 100 best pages by their rank after round 9, as the published command sequence reports."""
     lines = read_wiki_lines(spark, tables_dir)
     return rank_corpus(lines, new_work_dir(spark, "rank-corpus-9"), iterations=9)
 
