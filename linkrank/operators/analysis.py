@@ -174,8 +174,12 @@ def corpus_stats(lines: DataFrame, graph: DataFrame) -> DataFrame:
         )
     ).scalar()
     titles = record_titles(graph)
-    red = link_occurrences(graph).join(
-        titles.withColumnRenamed("title", "dst"), "dst", "left_anti"
+    # Count occurrences per target first, so a hot target is one row in the join.
+    red = (
+        link_occurrences(graph)
+        .groupBy("dst")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(titles.withColumnRenamed("title", "dst"), "dst", "left_anti")
     )
 
     def rows(df: DataFrame):
@@ -192,7 +196,7 @@ def corpus_stats(lines: DataFrame, graph: DataFrame) -> DataFrame:
         whole(record_counts["dangling_rows"]).alias("dangling_rows"),
         whole(record_counts["link_tokens"]).alias("link_tokens"),
         whole(record_counts["nonempty_links"]).alias("nonempty_links"),
-        whole(rows(red)).alias("red_links"),
+        whole(red.agg(F.sum("n")).scalar()).alias("red_links"),
         whole(record_counts["self_links"]).alias("self_links"),
         whole(rows(page_titles(graph))).alias("ranked_pages"),
     )

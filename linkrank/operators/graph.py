@@ -109,23 +109,47 @@ def kept_edges(kept: DataFrame) -> DataFrame:
     )
 
 
+# A target drawing at least this share of all link occurrences is handled as a
+# hot key. There can be at most 1 / HOT_TARGET_SHARE such targets, which bounds
+# what is broadcast for them.
+HOT_TARGET_SHARE = 0.001
+
+
+def flag_pages(occurrences: DataFrame, pages: DataFrame, hot_share: float = HOT_TARGET_SHARE) -> DataFrame:
+    """Add ``dst_is_page`` to rows keyed by ``dst``, without a hot target in one task.
+
+    Targets holding at least ``hot_share`` of all rows (at most ``1 / hot_share``
+    of them) are flagged through a broadcast of just those targets; all other
+    rows are flagged by a shuffle join in which no key can be hot.
+    """
+    page_titles = pages.select(F.col("title").alias("dst"), F.lit(True).alias("_is_page"))
+    counts = occurrences.groupBy("dst").agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    hot = counts.filter(F.col("_n") >= F.lit(hot_share) * total).select("dst")
+    hot_flags = hot.join(page_titles, "dst", "left")
+    flag = F.coalesce(F.col("_is_page"), F.lit(False)).alias("dst_is_page")
+    hot_rows = occurrences.join(F.broadcast(hot_flags), "dst")
+    cold_rows = occurrences.join(F.broadcast(hot), "dst", "left_anti").join(page_titles, "dst", "left")
+    columns = [c for c in occurrences.columns]
+    return hot_rows.select(*columns, flag).unionByName(cold_rows.select(*columns, flag))
+
+
 def link_edges(kept: DataFrame, pages: DataFrame) -> DataFrame:
     """Edge list of the kept graph: ``src, pos, dst, out_degree, dst_is_page``.
 
     One row per non-empty element of each kept list; empty elements still count
     in positions.
     """
-    page_titles = pages.select(F.col("title").alias("dst"), F.lit(True).alias("_is_page"))
     per_page = kept.select(
         F.col("title").alias("src"), out_degree("links").alias("out_degree"), "links"
     )
     edges = per_page.select(
         "src", "out_degree", F.posexplode("links").alias("pos", "dst")
     ).filter(F.col("dst") != "")
-    return edges.join(page_titles, "dst", "left").select(
+    return flag_pages(edges, pages).select(
         "src",
         (F.col("pos") + 1).cast("int").alias("pos"),
         "dst",
         "out_degree",
-        F.coalesce(F.col("_is_page"), F.lit(False)).alias("dst_is_page"),
+        "dst_is_page",
     )

@@ -128,7 +128,11 @@ def lost_rank_by_round(spark: SparkSession, tables_dir: str, iterations: int = 1
         pages = graph.pages.select(F.col("title").alias("dst"), F.lit(True).alias("_page"))
 
         def summary(r: int, shares: DataFrame) -> DataFrame:
-            flagged = shares.join(pages, "dst", "left")
+            # Sum per target first (combined map-side), then flag one row per target.
+            per_target = shares.groupBy("dst").agg(
+                F.sum("share").alias("share"), F.sum("n").alias("n")
+            )
+            flagged = per_target.join(pages, "dst", "left")
             lost = F.col("_page").isNull()
             return flagged.agg(
                 F.lit(r).cast("int").alias("round"),
@@ -173,13 +177,11 @@ def top_contributors(spark: SparkSession, tables_dir: str, iterations: int = 10)
     """
     with RankGraph(corpus_state(spark, tables_dir)) as graph:
         frames = _round_frames(graph, iterations - 1)
-        sent = graph.shares(frames[-1]).join(
-            graph.pages.select(F.col("title").alias("dst")), "dst", "left_semi"
-        )
-        best = sent.groupBy(F.col("dst").alias("title")).agg(
+        per_target = graph.shares(frames[-1]).groupBy(F.col("dst").alias("title")).agg(
             F.min_by(F.struct("share", "src"), F.struct(-F.col("share"), F.col("src"))).alias("_best"),
             F.sum("share").alias("_total"),
         )
+        best = per_target.join(graph.pages, "title", "left_semi")
         result = reliable_checkpoint(
             best.select(
                 "title",
