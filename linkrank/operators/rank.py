@@ -187,11 +187,13 @@ def rank_pages(
     iterations: int = DEFAULT_ITERATIONS,
     damping: float = DEFAULT_DAMPING,
     checkpoint_every: int = DEFAULT_CHECKPOINT_EVERY,
+    keep_links: bool = True,
 ) -> DataFrame:
     """Run ``iterations`` damped rounds; one row per page: title, rank, links.
 
     No convergence test: the round count is fixed. The result is checkpointed, so
-    it stays valid after the cached graph is released.
+    it stays valid after the cached graph is released. With ``keep_links=False``
+    only ``title, rank`` are returned, and the link lists are never written.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
@@ -199,7 +201,7 @@ def rank_pages(
         ranks = None
         for _, ranks in graph.rounds(iterations, checkpoint_every):
             pass
-        return reliable_checkpoint(graph.with_links(ranks))
+        return reliable_checkpoint(graph.with_links(ranks) if keep_links else ranks)
 
 
 def rank_step(state: DataFrame, damping: float = DEFAULT_DAMPING) -> DataFrame:

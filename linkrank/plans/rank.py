@@ -44,9 +44,14 @@ def rank_pages(
     return run_rounds(corpus_state(spark, tables_dir), iterations, damping)
 
 
+def page_ranks(spark: SparkSession, tables_dir: str, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
+    """``title, rank`` after ``iterations`` rounds, without the link lists."""
+    return run_rounds(corpus_state(spark, tables_dir), iterations, keep_links=False)
+
+
 def sort_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``position, title, rank`` for every page after ten rounds, best first."""
-    return order_ranking(rank_pages(spark, tables_dir))
+    return order_ranking(page_ranks(spark, tables_dir))
 
 
 def rank_corpus(
@@ -68,7 +73,7 @@ def rank_corpus(
         write_page_count(count_lines(lines), f"{output_dir}/count")
         state.write.mode("errorifexists").parquet(f"{output_dir}/seeded")
         state = spark.read.parquet(f"{output_dir}/seeded")
-    best = top_pages(run_rounds(state, iterations, damping), k)
+    best = top_pages(run_rounds(state, iterations, damping, keep_links=False), k)
     if output_dir is not None:
         best = reliable_checkpoint(best)
         write_ranking(best, f"{output_dir}/ranking")
@@ -206,7 +211,7 @@ def approx_rank_quantiles(
     them; with ``accuracy`` 100000 a returned rank's position is within n/100000
     of ``q * n``, and it is always the rank of some page.
     """
-    ranks = rank_pages(spark, tables_dir)
+    ranks = page_ranks(spark, tables_dir)
     values = ranks.agg(
         F.percentile_approx("rank", list(quantiles), accuracy).alias("_ranks")
     )

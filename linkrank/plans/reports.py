@@ -10,12 +10,12 @@ from linkrank.operators.analysis import link_occurrences
 from linkrank.operators.namespaces import assign_namespaces
 from linkrank.operators.order import rank_order, top_k_per_group
 from linkrank.operators.upsert import merge_graph_records
-from linkrank.plans.rank import rank_pages
+from linkrank.plans.rank import page_ranks
 from linkrank.sources.corpus import read_table, read_wiki_lines
 
 
 def _ranked_with_namespaces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ranks = rank_pages(spark, tables_dir).select("title", "rank")
+    ranks = page_ranks(spark, tables_dir)
     return assign_namespaces(ranks, read_table(spark, tables_dir, "wiki_namespaces"))
 
 
