@@ -67,15 +67,15 @@ def rank_corpus(
     ``seeded`` (the seeded graph, parquet) and ``ranking`` (``title<TAB>rank``
     lines, best first) under it; the folder must not exist yet.
     """
-    state = seeded_state(lines)
+    state = seeded_state(lines, keys=())
     if output_dir is not None:
         spark = lines.sparkSession
         write_page_count(count_lines(lines), f"{output_dir}/count")
         state.write.mode("errorifexists").parquet(f"{output_dir}/seeded")
         state = spark.read.parquet(f"{output_dir}/seeded")
+    # The ranks are checkpointed, so the cut is cheap to read again for the file.
     best = top_pages(run_rounds(state, iterations, damping, keep_links=False), k)
     if output_dir is not None:
-        best = reliable_checkpoint(best)
         write_ranking(best, f"{output_dir}/ranking")
     return best.select(F.col("position").cast("int"), "title", "rank")
 

@@ -207,3 +207,22 @@ def test_resumed_run_equals_uninterrupted(spark, scratch_dir):
     assert resumed.keys() == full.keys()
     for title, rank in full.items():
         assert resumed[title] == pytest.approx(rank, abs=1e-12)
+
+
+def test_command_line_programs(spark, scratch_dir):
+    from linkrank.__main__ import main
+
+    corpus = os.path.join(scratch_dir, "corpus.txt")
+    with open(corpus, "w", encoding="utf-8") as f:
+        f.write("\n".join(SMALL_CORPUS) + "\n")
+    out = lambda name: os.path.join(scratch_dir, name)
+    assert main(["link-graph", corpus, out("count"), out("graph")]) == 0
+    assert main(["rank", out("graph"), out("rank")]) == 0
+    assert main(["sort", out("rank"), out("sorted")]) == 0
+    part = [f for f in os.listdir(out("sorted")) if f.startswith("part-")][0]
+    lines = open(os.path.join(out("sorted"), part), encoding="utf-8").read().splitlines()
+    assert [x.split("\t")[0] for x in lines] == ["C", "A", "B", "E", "F", "G"]
+    assert main(["run", corpus, out("run"), "--top", "3"]) == 0
+    part = [f for f in os.listdir(out("run/ranking")) if f.startswith("part-")][0]
+    top = open(os.path.join(out("run/ranking"), part), encoding="utf-8").read().splitlines()
+    assert [x.split("\t")[0] for x in top] == ["C", "A", "B"]
