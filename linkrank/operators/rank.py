@@ -59,6 +59,8 @@ class RankGraph:
         num_partitions: int | None = None,
     ):
         spark = state.sparkSession
+        # Set by from_lines: every record starts at this rank, and ``rank`` holds 1.
+        self.seed: float | None = None
         self.damping = float(damping)
         self.num_partitions = num_partitions or int(
             spark.conf.get("spark.sql.shuffle.partitions")
@@ -130,12 +132,43 @@ class RankGraph:
             damped(F.coalesce(F.col("inbound"), F.lit(0.0)), self.damping).alias("rank"),
         )
 
+    @classmethod
+    def from_lines(
+        cls,
+        lines: DataFrame,
+        damping: float = DEFAULT_DAMPING,
+        num_partitions: int | None = None,
+    ) -> RankGraph:
+        """The graph of raw corpus lines, every record starting at ``1 / N``.
+
+        N, the number of non-blank lines, is observed during the same scan that
+        parses the lines, so the corpus is read once. Round 1 sums unit shares
+        ``1 / out_degree`` per page and scales them by the seed afterwards.
+        """
+        from linkrank.functions.text import is_non_blank
+        from linkrank.operators.extract import build_link_graph
+
+        seen = Observation("corpus-lines")
+        observed = lines.observe(seen, F.count_if(is_non_blank("value")).alias("n_pages"))
+        records = build_link_graph(observed, keys=()).withColumn("rank", F.lit(1.0))
+        graph = cls(records, damping, num_partitions)
+        graph.kept.count()
+        n_pages = seen.get["n_pages"]
+        graph.seed = 1.0 / n_pages if n_pages else 0.0
+        return graph
+
     def first_round(self) -> DataFrame:
         """Round 1: every record sends its own rank, duplicates included."""
-        return self.kept.select(
-            "title",
-            damped(F.coalesce(F.col("inbound"), F.lit(0.0)), self.damping).alias("rank"),
-        )
+        inbound = F.coalesce(F.col("inbound"), F.lit(0.0))
+        if self.seed is not None:
+            inbound = inbound * F.lit(self.seed)
+        return self.kept.select("title", damped(inbound, self.damping).alias("rank"))
+
+    def seed_ranks(self) -> DataFrame:
+        """``(title, rank)``: each page's starting rank (the greatest of its records)."""
+        if self.seed is not None:
+            return self.pages.withColumn("rank", F.lit(self.seed))
+        return self.senders.groupBy("title").agg(F.max("rank").alias("rank"))
 
     def shares(self, ranks: DataFrame) -> DataFrame:
         """``(src, dst, share, n)``: what each kept edge carries from ``ranks``.
@@ -204,6 +237,23 @@ def rank_pages(
         return reliable_checkpoint(graph.with_links(ranks) if keep_links else ranks)
 
 
+def rank_lines(
+    lines: DataFrame,
+    iterations: int = DEFAULT_ITERATIONS,
+    damping: float = DEFAULT_DAMPING,
+    checkpoint_every: int = DEFAULT_CHECKPOINT_EVERY,
+    keep_links: bool = True,
+) -> DataFrame:
+    """Rank raw corpus lines (``value``) from the seed ``1 / N``; one scan of the corpus."""
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
+    with RankGraph.from_lines(lines, damping) as graph:
+        ranks = None
+        for _, ranks in graph.rounds(iterations, checkpoint_every):
+            pass
+        return reliable_checkpoint(graph.with_links(ranks) if keep_links else ranks)
+
+
 def rank_step(state: DataFrame, damping: float = DEFAULT_DAMPING) -> DataFrame:
     """One synchronous damped update of ``state``: title, rank, links."""
     return rank_pages(state, iterations=1, damping=damping)
@@ -216,7 +266,18 @@ def rank_until_converged(
     damping: float = DEFAULT_DAMPING,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Repeat rounds until no page's rank moves by more than ``tolerance``.
+    """Repeat rounds on ``state`` until no page's rank moves by more than ``tolerance``."""
+    with RankGraph(state, damping) as graph:
+        return converge(graph, tolerance, max_rounds, work_dir)
+
+
+def converge(
+    graph: RankGraph,
+    tolerance: float = 1e-10,
+    max_rounds: int = 500,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Run rounds of ``graph`` until no page's rank moves by more than ``tolerance``.
 
     Returns title, rank and ``rounds`` (rounds run, the same on every row). The
     change is measured against the previous round; for round 1, against the
@@ -225,32 +286,31 @@ def rank_until_converged(
     Each round is written, with every page's change, as a parquet table under
     ``work_dir`` (a fresh folder under the checkpoint folder by default) and read
     back: the lineage and Spark's size estimates restart every round, however
-    many rounds run. Tables of rounds no longer needed are removed as the run
-    goes; only the final round's table stays.
+    many rounds run. The largest change is observed while the round is written.
+    Tables of rounds no longer needed are removed as the run goes; only the
+    final round's table stays.
     """
-    spark = state.sparkSession
+    spark = graph.kept.sparkSession
     work_dir = work_dir or new_work_dir(spark, "converge")
-    with RankGraph(state, damping) as graph:
-        previous = graph.senders.groupBy("title").agg(F.max("rank").alias("rank"))
-        ranks = graph.first_round()
-        r, written = 1, []
-        while True:
-            path = f"{work_dir}/round={r:04d}"
-            watch = Observation(f"moved-{r}")
-            ranks.join(previous.withColumnRenamed("rank", "_before"), "title", "left").select(
-                "title",
-                "rank",
-                F.abs(F.col("rank") - F.coalesce("_before", F.lit(0.0))).alias("_moved"),
-            ).observe(watch, F.max("_moved").alias("moved")).write.mode("errorifexists").parquet(
-                path
-            )
-            written.append(path)
-            moved = watch.get["moved"]
-            previous = spark.read.parquet(path).select("title", "rank")
-            while len(written) > 2:
-                remove_own_output(spark, written.pop(0))
-            if moved is None or moved <= tolerance or r >= max_rounds:
-                break
-            ranks = graph.step(previous)
-            r += 1
-        return previous.withColumn("rounds", F.lit(r).cast("int"))
+    previous = graph.seed_ranks()
+    ranks = graph.first_round()
+    r, written = 1, []
+    while True:
+        path = f"{work_dir}/round={r:04d}"
+        watch = Observation(f"moved-{r}")
+        moves = ranks.join(previous.withColumnRenamed("rank", "_before"), "title", "left").select(
+            "title",
+            "rank",
+            F.abs(F.col("rank") - F.coalesce("_before", F.lit(0.0))).alias("_moved"),
+        )
+        moves.observe(watch, F.max("_moved").alias("moved")).write.mode("errorifexists").parquet(path)
+        written.append(path)
+        moved = watch.get["moved"]
+        previous = spark.read.parquet(path).select("title", "rank")
+        while len(written) > 2:
+            remove_own_output(spark, written.pop(0))
+        if moved is None or moved <= tolerance or r >= max_rounds:
+            break
+        ranks = graph.step(previous)
+        r += 1
+    return previous.withColumn("rounds", F.lit(r).cast("int"))

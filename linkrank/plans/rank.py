@@ -14,13 +14,14 @@ from linkrank.operators.rank import (
     DEFAULT_DAMPING,
     DEFAULT_ITERATIONS,
     RankGraph,
+    converge,
+    rank_lines,
     rank_pages as run_rounds,
-    rank_until_converged as run_until_converged,
 )
 from linkrank.plans.graph import seeded_state
 from linkrank.sources.corpus import read_wiki_lines
 from linkrank.sources.ranking import write_page_count, write_ranking
-from linkrank.operators.extract import count_pages as count_lines
+from linkrank.operators.extract import build_link_graph, count_pages as count_lines
 from linkrank.workspace import new_work_dir, reliable_checkpoint
 
 
@@ -29,9 +30,14 @@ def corpus_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seeded_state(read_wiki_lines(spark, tables_dir))
 
 
+def corpus_graph(spark: SparkSession, tables_dir: str) -> RankGraph:
+    """The corpus as a rank graph, seeded with ``1 / N`` in a single scan."""
+    return RankGraph.from_lines(read_wiki_lines(spark, tables_dir))
+
+
 def rank_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``title, rank, links`` after one round of the seeded corpus."""
-    return run_rounds(corpus_state(spark, tables_dir), iterations=1)
+    return rank_lines(read_wiki_lines(spark, tables_dir), iterations=1)
 
 
 def rank_pages(
@@ -41,12 +47,12 @@ def rank_pages(
     damping: float = DEFAULT_DAMPING,
 ) -> DataFrame:
     """``title, rank, links`` after ``iterations`` rounds of the seeded corpus."""
-    return run_rounds(corpus_state(spark, tables_dir), iterations, damping)
+    return rank_lines(read_wiki_lines(spark, tables_dir), iterations, damping)
 
 
 def page_ranks(spark: SparkSession, tables_dir: str, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """``title, rank`` after ``iterations`` rounds, without the link lists."""
-    return run_rounds(corpus_state(spark, tables_dir), iterations, keep_links=False)
+    return rank_lines(read_wiki_lines(spark, tables_dir), iterations, keep_links=False)
 
 
 def sort_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,20 +69,25 @@ def rank_corpus(
 ) -> DataFrame:
     """The whole job: count, seed, rank and cut to the ``k`` best pages.
 
-    With ``output_dir`` set, it also saves ``count`` (``numLines<TAB>N``),
-    ``seeded`` (the seeded graph, parquet) and ``ranking`` (``title<TAB>rank``
-    lines, best first) under it; the folder must not exist yet.
+    Without ``output_dir`` the corpus is read once (N is observed while the
+    lines are parsed). With ``output_dir`` it also saves ``count``
+    (``numLines<TAB>N``), ``seeded`` (the seeded graph, parquet) and ``ranking``
+    (``title<TAB>rank`` lines, best first) under it, reading the corpus twice:
+    once to count, once to parse; the folder must not exist yet.
     """
-    state = seeded_state(lines, keys=())
-    if output_dir is not None:
-        spark = lines.sparkSession
-        write_page_count(count_lines(lines), f"{output_dir}/count")
-        state.write.mode("errorifexists").parquet(f"{output_dir}/seeded")
-        state = spark.read.parquet(f"{output_dir}/seeded")
+    if output_dir is None:
+        ranks = rank_lines(lines, iterations, damping, keep_links=False)
+        return top_pages(ranks, k).select(F.col("position").cast("int"), "title", "rank")
+    spark = lines.sparkSession
+    count_line = write_page_count(count_lines(lines), f"{output_dir}/count").first().line
+    n_pages = int(count_line.split("\t", 1)[1])
+    seed = F.try_divide(F.lit(1.0), F.lit(float(n_pages)))
+    seeded = build_link_graph(lines, keys=()).withColumn("rank", seed)
+    seeded.write.mode("errorifexists").parquet(f"{output_dir}/seeded")
+    state = spark.read.parquet(f"{output_dir}/seeded")
     # The ranks are checkpointed, so the cut is cheap to read again for the file.
     best = top_pages(run_rounds(state, iterations, damping, keep_links=False), k)
-    if output_dir is not None:
-        write_ranking(best, f"{output_dir}/ranking")
+    write_ranking(best, f"{output_dir}/ranking")
     return best.select(F.col("position").cast("int"), "title", "rank")
 
 
@@ -111,7 +122,7 @@ def _release(frames: list[DataFrame]) -> None:
 
 def rank_totals_by_round(spark: SparkSession, tables_dir: str, iterations: int = 10) -> DataFrame:
     """``round, n_pages, total_rank`` after each round."""
-    with RankGraph(corpus_state(spark, tables_dir)) as graph:
+    with corpus_graph(spark, tables_dir) as graph:
         frames = _round_frames(graph, iterations)
         per_round = [
             ranks.agg(
@@ -128,8 +139,7 @@ def rank_totals_by_round(spark: SparkSession, tables_dir: str, iterations: int =
 
 def lost_rank_by_round(spark: SparkSession, tables_dir: str, iterations: int = 10) -> DataFrame:
     """``round, sent, lost, lost_links``: rank sent and rank lost to non-pages per round."""
-    state = corpus_state(spark, tables_dir)
-    with RankGraph(state) as graph:
+    with corpus_graph(spark, tables_dir) as graph:
         pages = graph.pages.select(F.col("title").alias("dst"), F.lit(True).alias("_page"))
 
         def summary(r: int, shares: DataFrame) -> DataFrame:
@@ -146,7 +156,9 @@ def lost_rank_by_round(spark: SparkSession, tables_dir: str, iterations: int = 1
                 F.coalesce(F.sum(F.when(lost, F.col("n"))), F.lit(0)).cast("bigint").alias("lost_links"),
             )
 
-        first = ops.distribute_rank(graph.senders).withColumn("n", F.lit(1))
+        first = ops.distribute_rank(graph.senders).select(
+            "dst", (F.col("share") * F.lit(graph.seed)).alias("share"), F.lit(1).alias("n")
+        )
         parts = [summary(1, first)]
         frames = _round_frames(graph, iterations - 1)
         for r, ranks in enumerate(frames, start=2):
@@ -158,12 +170,13 @@ def lost_rank_by_round(spark: SparkSession, tables_dir: str, iterations: int = 1
 
 def rank_until_converged(spark: SparkSession, tables_dir: str, tolerance: float = 1e-10) -> DataFrame:
     """``title, rank, rounds``: rounds repeated until no rank moves more than ``tolerance``."""
-    return run_until_converged(corpus_state(spark, tables_dir), tolerance=tolerance)
+    with corpus_graph(spark, tables_dir) as graph:
+        return converge(graph, tolerance=tolerance)
 
 
 def rank_round9_vs_10(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``title, rank_9, rank_10, place_9, place_10`` for every page."""
-    with RankGraph(corpus_state(spark, tables_dir)) as graph:
+    with corpus_graph(spark, tables_dir) as graph:
         frames = _round_frames(graph, 10)
         r9 = with_position(frames[8], rank_order(), "place_9").withColumnRenamed("rank", "rank_9")
         r10 = with_position(frames[9], rank_order(), "place_10").withColumnRenamed("rank", "rank_10")
@@ -180,7 +193,7 @@ def top_contributors(spark: SparkSession, tables_dir: str, iterations: int = 10)
     Ties on the amount go to the source that sorts first. The per-target
     reduction is a map-side-combined ``min_by``, so hot targets are no burden.
     """
-    with RankGraph(corpus_state(spark, tables_dir)) as graph:
+    with corpus_graph(spark, tables_dir) as graph:
         frames = _round_frames(graph, iterations - 1)
         per_target = graph.shares(frames[-1]).groupBy(F.col("dst").alias("title")).agg(
             F.min_by(F.struct("share", "src"), F.struct(-F.col("share"), F.col("src"))).alias("_best"),
