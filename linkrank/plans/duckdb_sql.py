@@ -402,3 +402,19 @@ SELECT date_trunc('hour', timezone('UTC', loaded_at)) AS window_start,
 FROM parsed GROUP BY 1"""
 
 WRITE_PAGE_COUNT_SQL = f"WITH {_PARSED} SELECT 'numLines' || chr(9) || n::VARCHAR AS line FROM n"
+
+RANK_SHARE_BY_DUMP_SQL = f"""{_corpus_rounds(10)},
+sources AS (
+  SELECT DISTINCT p.dump, p.titles[-1] AS title
+  FROM parsed p WHERE p.titles[-1] <> '' AND len(p.raw) > 0
+)
+SELECT s.dump, count(*)::BIGINT AS pages, sum(r10.rank) AS total_rank,
+       sum(r10.rank) / (SELECT sum(rank) FROM r10) AS rank_share
+FROM sources s JOIN r10 USING (title) GROUP BY s.dump"""
+
+RANK_STABILITY_TOP100_SQL = f"""{_corpus_rounds(10)},
+t9 AS (SELECT title FROM r9 ORDER BY rank DESC, title LIMIT 100),
+t10 AS (SELECT title FROM r10 ORDER BY rank DESC, title LIMIT 100)
+SELECT (SELECT count(*) FROM t9 WHERE title IN (SELECT title FROM t10))::BIGINT AS kept,
+       (SELECT count(*) FROM t10 WHERE title NOT IN (SELECT title FROM t9))::BIGINT AS entered,
+       (SELECT count(*) FROM t9 WHERE title NOT IN (SELECT title FROM t10))::BIGINT AS left"""

@@ -232,3 +232,49 @@ def approx_rank_quantiles(
     return values.select(
         F.inline(F.arrays_zip(qs.alias("q"), F.col("_ranks").alias("rank")))
     )
+
+
+def rank_share_by_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``dump, pages, total_rank, rank_share`` per dump file after ten rounds.
+
+    A page belongs to every dump holding one of its records with links; its
+    ten-round rank counts for each of them. ``rank_share`` divides by the total
+    rank of all pages, so it shows which imports dominate the ranking.
+    """
+    lines = read_wiki_lines(spark, tables_dir)
+    ranks = page_ranks(spark, tables_dir)
+    sources = (
+        build_link_graph(lines, keys=("dump",))
+        .filter(F.size("links") > 0)
+        .select("dump", "title")
+        .distinct()
+    )
+    total = ranks.agg(F.sum("rank")).scalar()
+    return (
+        sources.join(ranks, "title")
+        .groupBy("dump")
+        .agg(F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("total_rank"))
+        .withColumn("rank_share", F.col("total_rank") / total)
+    )
+
+
+def rank_stability_top100(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """``kept, entered, left``: how the ``k`` best pages change from round 9 to 10.
+
+    ``kept`` counts pages in both cuts, ``entered`` those only in round 10's,
+    ``left`` those only in round 9's: the check that ten rounds settle the cut.
+    """
+    with corpus_graph(spark, tables_dir) as graph:
+        frames = _round_frames(graph, 10)
+        before = top_pages(frames[8], k).select("title", F.lit(True).alias("_9"))
+        after = top_pages(frames[9], k).select("title", F.lit(True).alias("_10"))
+        both = before.join(after, "title", "full")
+        result = reliable_checkpoint(
+            both.agg(
+                F.count_if(F.col("_9").isNotNull() & F.col("_10").isNotNull()).alias("kept"),
+                F.count_if(F.col("_9").isNull()).alias("entered"),
+                F.count_if(F.col("_10").isNull()).alias("left"),
+            )
+        )
+        _release(frames)
+        return result
