@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Executors run this module's Python helpers; ship them by value so workers do
+# not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # HyperLogLog++ relative standard deviation; 1% keeps the estimate within 3%
 # of the truth with probability above 99%.
 DISTINCT_RSD = 0.01

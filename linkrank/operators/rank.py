@@ -38,7 +38,13 @@ from linkrank.operators.graph import (
     kept_edges,
     sum_inbound,
 )
-from linkrank.workspace import new_work_dir, reliable_checkpoint, remove_own_output
+from linkrank.workspace import (
+    new_work_dir,
+    partitions_for,
+    reliable_checkpoint,
+    remove_own_output,
+    shuffle_partitions,
+)
 
 DEFAULT_DAMPING = 0.85
 DEFAULT_ITERATIONS = 10
@@ -62,9 +68,13 @@ class RankGraph:
         # Set by from_lines: every record starts at this rank, and ``rank`` holds 1.
         self.seed: float | None = None
         self.damping = float(damping)
-        self.num_partitions = num_partitions or int(
-            spark.conf.get("spark.sql.shuffle.partitions")
-        )
+        # Edges and ranks must share one partition count for the rounds to join
+        # without moving the edges; stages over cached data cannot be coalesced
+        # at run time, so the count is sized from the input up front and held
+        # for the graph's lifetime.
+        self.num_partitions = num_partitions or partitions_for(state)
+        self._partitions = shuffle_partitions(spark, self.num_partitions)
+        self._partitions.__enter__()
         # Round 1's shares and the kept lists are both keyed by page title, so a
         # single aggregation over the records and their shares yields both: one
         # pass over the records, one shuffle, and round 1 needs no join.
@@ -124,6 +134,9 @@ class RankGraph:
         for df in self._cached:
             df.unpersist()
         self._cached = []
+        if self._partitions is not None:
+            self._partitions.__exit__(None, None, None)
+            self._partitions = None
 
     def _update(self, inbound: DataFrame) -> DataFrame:
         received = inbound.select(F.col("dst").alias("title"), "inbound")

@@ -123,3 +123,10 @@ def test_converges_to_fixed_point(spark):
     later = {r.title: r.rank for r in rank.rank_pages(state, n + 5).collect()}
     for r in result:
         assert r.rank == pytest.approx(later[r.title], abs=1e-9)
+
+
+def test_session_shuffle_setting_is_restored(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    state = seeded_state(lines_frame(spark, SMALL_CORPUS))
+    rank.rank_pages(state, 2).collect()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
