@@ -49,24 +49,23 @@ def format_ranking(ranking: DataFrame) -> DataFrame:
 
 
 def write_ranking(
-    ranking: DataFrame, path: str, order_column: str = "position"
+    ranking: DataFrame, path: str, order_column: str = "position", single_file: bool = True
 ) -> None:
-    """Save a ranking as one ordered text file of ``title<TAB>rank`` lines.
+    """Save a ranking as ordered text of ``title<TAB>rank`` lines.
 
     ``ranking`` needs ``title``, ``rank`` and an order column. The sort itself
-    is range partitioned and runs in parallel; only the final write streams the
-    sorted partitions, in order, into a single file. Fails if ``path`` exists.
+    is range partitioned and runs in parallel. With ``single_file`` (the
+    default) one writer then streams the sorted partitions, in order, into a
+    single file; otherwise every range is written by its own task, and the part
+    files read in name order give the ranking, which suits very large rankings.
+    Fails if ``path`` exists.
     """
     spark = ranking.sparkSession
     ensure_absent(spark, path)
-    lines = ranking.select(order_column, ranking_line().alias("line"))
-    (
-        lines.orderBy(order_column)
-        .select("line")
-        .coalesce(1)
-        .write.mode("errorifexists")
-        .text(path)
-    )
+    ordered = ranking.select(order_column, ranking_line().alias("line")).orderBy(order_column)
+    if single_file:
+        ordered = ordered.coalesce(1)
+    ordered.select("line").write.mode("errorifexists").text(path)
 
 
 def page_count_line(count: DataFrame) -> DataFrame:

@@ -226,3 +226,15 @@ def test_command_line_programs(spark, scratch_dir):
     part = [f for f in os.listdir(out("run/ranking")) if f.startswith("part-")][0]
     top = open(os.path.join(out("run/ranking"), part), encoding="utf-8").read().splitlines()
     assert [x.split("\t")[0] for x in top] == ["C", "A", "B"]
+
+
+def test_ranking_in_parallel_parts_reads_back_in_order(spark, scratch_dir):
+    rows = [(i, f"t{i:04d}", 1.0 / i) for i in range(1, 301)]
+    ranking = spark.createDataFrame(rows, "position long, title string, rank double").repartition(5)
+    out = os.path.join(scratch_dir, "parts")
+    write_ranking(ranking, out, single_file=False)
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    lines = []
+    for name in parts:
+        lines += open(os.path.join(out, name), encoding="utf-8").read().splitlines()
+    assert [x.split("\t")[0] for x in lines] == [t for _, t, _ in rows]
