@@ -23,7 +23,12 @@ from linkrank.operators.upsert import merge_graph_records
 from linkrank.plans.rank import rank_corpus
 from linkrank.sources.corpus import table_path
 from linkrank.streaming.sources import line_stream, read_batches, write_batch
-from linkrank.workspace import new_work_dir, reliable_checkpoint
+from linkrank.workspace import (
+    new_work_dir,
+    partitions_for,
+    reliable_checkpoint,
+    shuffle_partitions,
+)
 
 LATENESS = "24 hours"
 
@@ -49,6 +54,16 @@ def _source(spark: SparkSession, tables_dir: str, max_files: int | None) -> Data
     return line_stream(spark, table_path(tables_dir, "wiki_lines"), max_files)
 
 
+def _sized(spark: SparkSession, tables_dir: str):
+    """Shuffle partitions for a new stream's state, sized from the lines already there.
+
+    A streaming aggregation keeps its partition count in its checkpoint, so the
+    choice is made once, when the job first starts.
+    """
+    lines = spark.read.parquet(table_path(tables_dir, "wiki_lines"))
+    return shuffle_partitions(spark, partitions_for(lines))
+
+
 # --- page count ---------------------------------------------------------------
 
 
@@ -70,7 +85,8 @@ def stream_page_count(
 ) -> DataFrame:
     """``n_pages`` over every line read so far."""
     work_dir = _work_dir(spark, work_dir, "stream-count")
-    run_page_count(_source(spark, tables_dir, max_files), work_dir)
+    with _sized(spark, tables_dir):
+        run_page_count(_source(spark, tables_dir, max_files), work_dir)
     return current_page_count(spark, work_dir)
 
 
@@ -91,7 +107,8 @@ def stream_link_graph(
 ) -> DataFrame:
     """``line_id, title, links``: the graph table built so far."""
     work_dir = _work_dir(spark, work_dir, "stream-graph")
-    run_link_graph(_source(spark, tables_dir, max_files), work_dir)
+    with _sized(spark, tables_dir):
+        run_link_graph(_source(spark, tables_dir, max_files), work_dir)
     return spark.read.parquet(f"{work_dir}/graph").select("line_id", "title", "links")
 
 
@@ -120,7 +137,8 @@ def stream_inbound_counts(
 ) -> DataFrame:
     """``target, occurrences`` over every line read so far."""
     work_dir = _work_dir(spark, work_dir, "stream-inbound")
-    run_inbound_counts(_source(spark, tables_dir, max_files), work_dir)
+    with _sized(spark, tables_dir):
+        run_inbound_counts(_source(spark, tables_dir, max_files), work_dir)
     return current_inbound_counts(spark, work_dir)
 
 
@@ -166,7 +184,8 @@ def stream_lines_per_hour(
 ) -> DataFrame:
     """``window_start, lines, non_blank, pages`` per landing hour."""
     work_dir = _work_dir(spark, work_dir, "stream-hourly")
-    run_lines_per_hour(_source(spark, tables_dir, max_files), work_dir)
+    with _sized(spark, tables_dir):
+        run_lines_per_hour(_source(spark, tables_dir, max_files), work_dir)
     return current_lines_per_hour(spark, work_dir)
 
 
@@ -202,7 +221,8 @@ def stream_upsert_graph(
 ) -> DataFrame:
     """``title, links, line_id, loaded_at``: the merged graph table."""
     work_dir = _work_dir(spark, work_dir, "stream-upsert")
-    run_upsert_graph(_source(spark, tables_dir, max_files), work_dir)
+    with _sized(spark, tables_dir):
+        run_upsert_graph(_source(spark, tables_dir, max_files), work_dir)
     return current_graph_table(spark, work_dir)
 
 
@@ -233,5 +253,6 @@ def stream_rerank_top100(
 ) -> DataFrame:
     """``position, title, rank``: the current top 100 of everything read so far."""
     work_dir = _work_dir(spark, work_dir, "stream-rerank")
-    run_rerank(_source(spark, tables_dir, max_files), work_dir)
+    with _sized(spark, tables_dir):
+        run_rerank(_source(spark, tables_dir, max_files), work_dir)
     return current_top(spark, work_dir)
