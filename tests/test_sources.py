@@ -238,3 +238,13 @@ def test_ranking_in_parallel_parts_reads_back_in_order(spark, scratch_dir):
     for name in parts:
         lines += open(os.path.join(out, name), encoding="utf-8").read().splitlines()
     assert [x.split("\t")[0] for x in lines] == [t for _, t, _ in rows]
+
+
+def test_resuming_from_saved_text_continues_exactly(spark, scratch_dir):
+    seeded = seeded_state(lines_frame(spark, SMALL_CORPUS), keys=())
+    straight = {r.title: r.rank for r in rank_pages(seeded, 3).collect()}
+    path = os.path.join(scratch_dir, "after-two")
+    write_graph_state(rank_pages(seeded, 2), path)
+    saved = read_graph_state(spark.read.text(path), keys=())
+    resumed = {r.title: r.rank for r in rank_pages(saved, 1).collect()}
+    assert resumed == straight
