@@ -139,3 +139,18 @@ def test_lost_rank_accounts_for_the_total(spark, data_root, scale):
         expected_total = totals[r].n_pages * 0.15000000000000002 + 0.85 * kept_share
         assert totals[r].total_rank == pytest.approx(expected_total, rel=1e-9)
         assert 0 <= lost[r].lost <= lost[r].sent
+
+
+def test_hot_targets_are_flagged_like_a_plain_join(spark):
+    from linkrank.operators.graph import flag_pages
+
+    # Made-up skewed edges: one target holds a third of all occurrences.
+    rows = [(f"s{i}", i, "Hot") for i in range(300)]
+    rows += [(f"s{i}", i, f"t{i % 50}") for i in range(300)]
+    rows += [(f"s{i}", i, "Red") for i in range(300)]
+    edges = spark.createDataFrame(rows, "src string, pos int, dst string")
+    pages = spark.createDataFrame([("Hot",)] + [(f"t{i}",) for i in range(0, 50, 2)], "title string")
+    got = sorted(tuple(r) for r in flag_pages(edges, pages, hot_share=0.2).collect())
+    page_set = {r.title for r in pages.collect()}
+    expected = sorted((s, p, d, d in page_set) for s, p, d in rows)
+    assert got == expected
