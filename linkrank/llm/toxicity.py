@@ -20,8 +20,8 @@ from linkrank.llm.common import let, read_table, text_of
 #: Hash buckets for terms, and the length of a term's vector.
 BUCKETS, FACTORS = 1 << 18, 4
 BEGINNINGS = (4, 5)
-#: Most labelled texts used for training, picked by a seeded hash.
-TRAINING_ROWS = 20_000
+#: Labelled texts used for training, picked by a seeded hash.
+TRAINING_ROWS = 15_000
 #: A term counts if it occurs in this many training texts, and if the toxic ones among
 #: them are this many standard deviations from their usual share. Other terms say more
 #: about single texts than about toxicity.
@@ -84,9 +84,11 @@ def terms_of(text: Column) -> Column:
 
 def _telling_terms(texts: list[np.ndarray], labels: np.ndarray, rate: float) -> np.ndarray:
     """Which terms occur in far more or fewer toxic texts than chance explains."""
-    terms = np.concatenate(texts)
-    seen = np.bincount(terms, minlength=BUCKETS)
-    toxic = np.bincount(terms, np.repeat(labels, [len(t) for t in texts]), BUCKETS)
+    seen, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for text, label in zip(texts, labels):
+        # A text holds each term once.
+        seen[text] += 1
+        toxic[text] += label
     spread = np.sqrt(np.maximum(seen, 1) * rate * (1 - rate))
     return (seen >= MIN_TEXTS) & (np.abs(toxic - seen * rate) > MIN_DEVIATIONS * spread)
 
@@ -133,19 +135,11 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Model:
     return Model(bias, weights.astype(np.float32), vectors.astype(np.float32))
 
 
-def fit_toxicity(
-    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows: int = TRAINING_ROWS
-) -> Model:
-    """Train on at most ``rows`` labelled texts; rows without a label are ignored."""
+def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> Model:
+    """Train on every labelled text given, so give a bounded sample; null labels are ignored."""
     sample = (
         labelled.filter(F.col(label_col).isNotNull())
-        .select(
-            terms_of(text_of(text_col)).alias("terms"),
-            F.col(label_col).cast("double").alias("label"),
-            F.xxhash64(F.lit("sample"), F.col(id_col)).alias("order"),
-        )
-        .orderBy("order")
-        .limit(rows)
+        .select(terms_of(text_of(text_col)).alias("terms"), F.col(label_col).cast("double").alias("label"))
         .toArrow()
     )
     terms = sample.column("terms").combine_chunks()
@@ -171,10 +165,16 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def toxicity_model(documents: DataFrame, labels: DataFrame) -> Model:
-    """Fit on the labelled documents that are not held out."""
-    labels = labels.filter(~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+def toxicity_model(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
+    """Fit on about ``rows`` of the labelled documents that are not held out, or on all.
+
+    The sample is drawn from the labels by a hash, before any text is read.
+    """
+    labels = labels.filter(~is_held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
+    share = min(1.0, rows / max(1, labels.count()))
+    place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30))
+    chosen = labels.filter(place < share * (1 << 30)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return fit_toxicity(documents.select("doc_id", "text").join(chosen, "doc_id"))
 
 
 def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
