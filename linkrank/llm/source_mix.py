@@ -40,13 +40,15 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     total = sum(sizes * counts)
     if budget >= total:
         return counts.astype(np.int64)
-    take = counts * budget // total
+    # Kept back for the knapsack: room for several documents of any length.
+    spare = min(KNAPSACK_WORDS // 2, 8 * max(sizes))
+    take = counts * max(0, budget - spare) // total
     left = budget - sum(sizes * take)
     order = np.argsort(-sizes.astype(np.int64), kind="stable")
     for i in order:
         if left <= KNAPSACK_WORDS:
             break
-        more = min(counts[i] - take[i], (left - KNAPSACK_WORDS // 2) // sizes[i])
+        more = min(counts[i] - take[i], (left - spare) // sizes[i])
         take[i] += more
         left -= more * sizes[i]
     left = min(left, KNAPSACK_WORDS)

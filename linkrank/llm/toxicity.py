@@ -26,7 +26,8 @@ TRAINING_ROWS = 15_000
 #: them are this many standard deviations from their usual share. Other terms say more
 #: about single texts than about toxicity.
 MIN_TEXTS, MIN_DEVIATIONS = 5, 4
-EPOCHS, BATCH, RATE, DECAY = 40, 128, 0.2, 1e-5
+#: Small samples are gone through more often, until this many batches are seen.
+EPOCHS, MIN_BATCHES, BATCH, RATE, DECAY = 40, 3000, 128, 0.2, 1e-5
 THRESHOLD = 0.7
 
 
@@ -68,16 +69,13 @@ def terms_of(text: Column) -> Column:
     def bucket(*parts: Column) -> Column:
         return F.xxhash64(*parts).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
+    def beginnings(words: Column, n: int) -> Column:
+        return F.transform(words, lambda word: bucket(F.lit(n), F.substring(word, 1, n)))
+
     return let(
         words,
         lambda w: F.array_distinct(
-            F.concat(
-                F.transform(w, lambda x: bucket(x)),
-                *[
-                    F.transform(w, lambda x, n=n: bucket(F.lit(n), F.substring(x, 1, n)))
-                    for n in BEGINNINGS
-                ],
-            )
+            F.concat(F.transform(w, lambda x: bucket(x)), *[beginnings(w, n) for n in BEGINNINGS])
         ),
     )
 
@@ -106,7 +104,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Model:
     vectors[telling] = random.normal(0, 0.02, (int(telling.sum()), FACTORS))
     bias = float(np.log(rate / (1 - rate)))
     weights_seen, vectors_seen = np.full(BUCKETS, 1e-2), np.full((BUCKETS, FACTORS), 1e-2)
-    for _ in range(EPOCHS):
+    for _ in range(max(EPOCHS, MIN_BATCHES * BATCH // len(texts))):
         order = random.permutation(len(texts))
         for at in range(0, len(order), BATCH):
             rows = order[at : at + BATCH]
