@@ -20,17 +20,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Any character except a line terminator: LF, CR, NEXT LINE (U+0085),
+# A dot is any character except a line terminator: LF, CR, NEXT LINE (U+0085),
 # LINE SEPARATOR (U+2028) and PARAGRAPH SEPARATOR (U+2029). Spark evaluates
 # patterns with java.util.regex, whose '.' (without DOTALL) excludes exactly
-# these five and runs far faster than the equivalent negated class, which
-# engines without that rule (the SQL checks) spell out as LINE_CHAR_CLASS.
-LINE_CHAR = "."
-LINE_CHAR_CLASS = r"[^\n\r\x{85}\x{2028}\x{2029}]"
-
-TITLE_PATTERN = rf"<title>({LINE_CHAR}*?)</title>"
-TEXT_PATTERN = rf"<text({LINE_CHAR}*?)</text>"
-LINK_PATTERN = rf"\[\[({LINE_CHAR}*?)\]\]"
+# these five.
+TITLE_PATTERN = "<title>(.*?)</title>"
+TEXT_PATTERN = "<text(.*?)</text>"
+LINK_PATTERN = r"\[\[(.*?)\]\]"
 
 # A line is blank when it holds no character above U+0020.
 NON_BLANK_PATTERN = r"[^\x00-\x20]"

@@ -200,8 +200,3 @@ def corpus_stats(lines: DataFrame, graph: DataFrame) -> DataFrame:
         whole(record_counts["self_links"]).alias("self_links"),
         whole(rows(page_titles(graph))).alias("ranked_pages"),
     )
-
-
-def kept_graph(graph: DataFrame) -> DataFrame:
-    """One row per page with its greatest link list (``title, links, n_records``)."""
-    return collapse_duplicate_titles(graph)

@@ -40,10 +40,8 @@ from linkrank.operators.graph import (
 )
 from linkrank.workspace import (
     new_work_dir,
-    partitions_for,
     reliable_checkpoint,
     remove_own_output,
-    shuffle_partitions,
 )
 
 DEFAULT_DAMPING = 0.85
@@ -54,6 +52,9 @@ DEFAULT_CHECKPOINT_EVERY = 5
 class RankGraph:
     """The cached, co-partitioned graph that rank rounds run over.
 
+    It has as many partitions as the session's ``spark.sql.shuffle.partitions``, so
+    sums per target arrive partitioned like the graph and rounds move nothing else.
+
     ``state`` has ``title, rank, links``; titles may repeat. Use as a context
     manager, or call :meth:`release`, to drop the cached pieces.
     """
@@ -62,19 +63,11 @@ class RankGraph:
         self,
         state: DataFrame,
         damping: float = DEFAULT_DAMPING,
-        num_partitions: int | None = None,
     ):
-        spark = state.sparkSession
         # Set by from_lines: every record starts at this rank, and ``rank`` holds 1.
         self.seed: float | None = None
         self.damping = float(damping)
-        # Edges and ranks must share one partition count for the rounds to join
-        # without moving the edges; stages over cached data cannot be coalesced
-        # at run time, so the count is sized from the input up front and held
-        # for the graph's lifetime.
-        self.num_partitions = num_partitions or partitions_for(state)
-        self._partitions = shuffle_partitions(spark, self.num_partitions)
-        self._partitions.__enter__()
+        partitions = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Round 1's shares and the kept lists are both keyed by page title, so a
         # single aggregation over the records and their shares yields both: one
         # pass over the records, one shuffle, and round 1 needs no join.
@@ -117,7 +110,7 @@ class RankGraph:
             .filter(F.col("links").isNotNull())
             .withColumnRenamed("key", "title")
         )
-        self.kept = first.repartition(self.num_partitions, "title").persist(
+        self.kept = first.repartition(partitions, "title").persist(
             StorageLevel.MEMORY_AND_DISK
         )
         self.pages = self.kept.select("title")
@@ -134,9 +127,6 @@ class RankGraph:
         for df in self._cached:
             df.unpersist()
         self._cached = []
-        if self._partitions is not None:
-            self._partitions.__exit__(None, None, None)
-            self._partitions = None
 
     def _update(self, inbound: DataFrame) -> DataFrame:
         received = inbound.select(F.col("dst").alias("title"), "inbound")
@@ -146,27 +136,18 @@ class RankGraph:
         )
 
     @classmethod
-    def from_lines(
-        cls,
-        lines: DataFrame,
-        damping: float = DEFAULT_DAMPING,
-        num_partitions: int | None = None,
-    ) -> RankGraph:
+    def from_lines(cls, lines: DataFrame, damping: float = DEFAULT_DAMPING) -> RankGraph:
         """The graph of raw corpus lines, every record starting at ``1 / N``.
 
-        N, the number of non-blank lines, is observed during the same scan that
-        parses the lines, so the corpus is read once. Round 1 sums unit shares
-        ``1 / out_degree`` per page and scales them by the seed afterwards.
+        N, the number of non-blank lines, is counted in a scan of its own: a metric
+        taken while the lines are parsed would count lines again whenever a lost
+        executor's work is repeated. Round 1 sums unit shares ``1 / out_degree`` per
+        page and scales them by the seed afterwards.
         """
-        from linkrank.functions.text import is_non_blank
-        from linkrank.operators.extract import build_link_graph
-
-        seen = Observation("corpus-lines")
-        observed = lines.observe(seen, F.count_if(is_non_blank("value")).alias("n_pages"))
-        records = build_link_graph(observed, keys=()).withColumn("rank", F.lit(1.0))
-        graph = cls(records, damping, num_partitions)
-        graph.kept.count()
-        n_pages = seen.get["n_pages"]
+        from linkrank.operators.extract import build_link_graph, count_pages
+
+        n_pages = count_pages(lines).first().n_pages
+        graph = cls(build_link_graph(lines, keys=()).withColumn("rank", F.lit(1.0)), damping)
         graph.seed = 1.0 / n_pages if n_pages else 0.0
         return graph
 
@@ -257,7 +238,7 @@ def rank_lines(
     checkpoint_every: int = DEFAULT_CHECKPOINT_EVERY,
     keep_links: bool = True,
 ) -> DataFrame:
-    """Rank raw corpus lines (``value``) from the seed ``1 / N``; one scan of the corpus."""
+    """Rank raw corpus lines (``value``) from the seed ``1 / N``."""
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     with RankGraph.from_lines(lines, damping) as graph:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import extract
 from linkrank.operators.graph import drop_dangling as drop_dangling_records
 from linkrank.sources.corpus import read_pages as select_dumps
+from linkrank.workspace import new_work_dir, set_aside
 from linkrank.sources.corpus import read_table, read_wiki_lines
 
 
@@ -68,9 +69,18 @@ def drop_dangling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drop_dangling_records(corpus_graph(spark, tables_dir))
 
 
-def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``line_id, status, n_tokens``: how each line fares in page validation."""
-    return extract.line_quality(read_wiki_lines(spark, tables_dir))
+def line_quality(
+    spark: SparkSession, tables_dir: str, rejects_dir: str | None = None
+) -> DataFrame:
+    """``line_id, status, n_tokens``: how each line fares in page validation.
+
+    Lines that give no page (blank, untitled, empty title) are saved with their status
+    in ``rejects_dir``, by default a new folder under the checkpoint folder.
+    """
+    quality = extract.line_quality(read_wiki_lines(spark, tables_dir))
+    rejected = quality.filter(F.col("status").isin("blank", "untitled", "empty_title"))
+    set_aside(rejected.select("line_id", "status"), rejects_dir or new_work_dir(spark, "rejected-lines"))
+    return quality
 
 
 def pages_per_dump(spark: SparkSession, tables_dir: str) -> DataFrame:

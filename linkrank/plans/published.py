@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 from linkrank.operators.order import rank_order, top_k_per_group, with_position
 from linkrank.sources import ranking as text_ranking
 from linkrank.sources.corpus import read_table
+from linkrank.workspace import new_work_dir, set_aside
 
 
-def read_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``line_id, run, title, rank`` for every well-formed published line."""
+def read_ranking(
+    spark: SparkSession, tables_dir: str, rejects_dir: str | None = None
+) -> DataFrame:
+    """``line_id, run, title, rank`` for every well-formed published line.
+
+    Malformed lines are saved in ``rejects_dir``, by default a new folder under the
+    checkpoint folder, and their number is logged.
+    """
     lines = read_table(spark, tables_dir, "ranking_lines")
+    rejects_dir = rejects_dir or new_work_dir(spark, "malformed-ranking")
+    set_aside(text_ranking.ranking_quarantine(lines), rejects_dir)
     return text_ranking.read_ranking(lines)
 
 

@@ -31,7 +31,7 @@ def corpus_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_graph(spark: SparkSession, tables_dir: str) -> RankGraph:
-    """The corpus as a rank graph, seeded with ``1 / N`` in a single scan."""
+    """The corpus as a rank graph, seeded with ``1 / N``."""
     return RankGraph.from_lines(read_wiki_lines(spark, tables_dir))
 
 
@@ -69,11 +69,10 @@ def rank_corpus(
 ) -> DataFrame:
     """The whole job: count, seed, rank and cut to the ``k`` best pages.
 
-    Without ``output_dir`` the corpus is read once (N is observed while the
-    lines are parsed). With ``output_dir`` it also saves ``count``
-    (``numLines<TAB>N``), ``seeded`` (the seeded graph, parquet) and ``ranking``
-    (``title<TAB>rank`` lines, best first) under it, reading the corpus twice:
-    once to count, once to parse; the folder must not exist yet.
+    The corpus is read twice: once to count, once to parse. With ``output_dir`` it
+    also saves ``count`` (``numLines<TAB>N``), ``seeded`` (the seeded graph, parquet)
+    and ``ranking`` (``title<TAB>rank`` lines, best first) under it; the folder must
+    not exist yet.
     """
     if output_dir is None:
         ranks = rank_lines(lines, iterations, damping, keep_links=False)

@@ -29,7 +29,7 @@ def read_ranking(lines: DataFrame, keys: tuple[str, ...] = ("line_id", "run")) -
             parts["rank_text"].alias("_rank_text"),
         )
         .filter("_ok")
-        .select(*keys, "title", F.col("_rank_text").cast("double").alias("rank"))
+        .select(*keys, "title", F.col("_rank_text").try_cast("double").alias("rank"))
     )
 
 
@@ -53,18 +53,19 @@ def write_ranking(
 ) -> None:
     """Save a ranking as ordered text of ``title<TAB>rank`` lines.
 
-    ``ranking`` needs ``title``, ``rank`` and an order column. The sort itself
-    is range partitioned and runs in parallel. With ``single_file`` (the
-    default) one writer then streams the sorted partitions, in order, into a
-    single file; otherwise every range is written by its own task, and the part
-    files read in name order give the ranking, which suits very large rankings.
-    Fails if ``path`` exists.
+    ``ranking`` needs ``title``, ``rank`` and an order column. With ``single_file``
+    (the default) one task sorts and writes all lines, spilling to disk as it must;
+    otherwise ranges are sorted in parallel, every range is written by its own task,
+    and the part files read in name order give the ranking, which suits very large
+    rankings. Fails if ``path`` exists.
     """
     spark = ranking.sparkSession
     ensure_absent(spark, path)
-    ordered = ranking.select(order_column, ranking_line().alias("line")).orderBy(order_column)
+    lines = ranking.select(order_column, ranking_line().alias("line"))
     if single_file:
-        ordered = ordered.coalesce(1)
+        ordered = lines.repartition(1).sortWithinPartitions(order_column)
+    else:
+        ordered = lines.orderBy(order_column)
     ordered.select("line").write.mode("errorifexists").text(path)
 
 

@@ -8,10 +8,8 @@ so the same code works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
-import math
+import logging
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -94,38 +92,10 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
-# Input bytes per shuffle partition when a job sizes its own shuffles.
-TARGET_PARTITION_BYTES = 32 * 1024 * 1024
-
-
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files a DataFrame reads (0 when it reads none)."""
-    total = 0
-    for path in df.inputFiles():
-        fs, p = _fs_path(df.sparkSession, path)
-        total += fs.getFileStatus(p).getLen()
-    return total
-
-
-def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Shuffle partitions for a job over ``df``: about ``target_bytes`` of input each.
-
-    Never fewer than the cluster's default parallelism, never more than the
-    session's ``spark.sql.shuffle.partitions``.
-    """
-    spark = df.sparkSession
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    floor = spark.sparkContext.defaultParallelism
-    wanted = math.ceil(input_bytes(df) / target_bytes)
-    return max(1, min(ceiling, max(floor, wanted)))
-
-
-@contextmanager
-def shuffle_partitions(spark: SparkSession, n: int) -> Iterator[None]:
-    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restore it."""
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+def set_aside(rejected: DataFrame, path: str) -> int:
+    """Save rejected input rows under ``path`` for inspection; returns and logs their number."""
+    ensure_absent(rejected.sparkSession, path)
+    rejected.write.mode("errorifexists").parquet(path)
+    number = rejected.sparkSession.read.schema(rejected.schema).parquet(path).count()
+    logging.getLogger(__name__).info("%d rows set aside in %s", number, path)
+    return number

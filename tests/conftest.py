@@ -44,10 +44,3 @@ def data_root() -> str:
 def scratch_dir():
     """A fresh folder for one test's outputs."""
     return tempfile.mkdtemp(prefix="linkrank-case-")
-
-
-def lines_frame(spark, values):
-    """A corpus frame with line_id and value from a list of raw lines."""
-    return spark.createDataFrame(
-        [(i, v) for i, v in enumerate(values, start=1)], "line_id bigint, value string"
-    )

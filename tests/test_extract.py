@@ -2,22 +2,10 @@
 
 from __future__ import annotations
 
-from conftest import lines_frame
+from small_corpus import SMALL_CORPUS, lines_frame
 
 from linkrank.operators import extract
 
-SMALL_CORPUS = [
-    "<title>A</title><text>[[B]] [[C]]</text>",
-    "<title>B</title><text>[[C]] [[C]] [[Missing]]</text>",
-    "<title>C</title><text>[[A]] [[D]]</text>",
-    "<title>D</title><text>no links</text>",
-    "<title>E</title><text>[[E]] [[A|label]]</text>",
-    "<title>F</title><text>[[]] [[A]] [[]]</text>",
-    "<title>G</title><text>[[]]</text>",
-    "",
-    "<text>[[A]]</text>",
-]
-
 EXTRACTION_CASES = [
     ("<title>X</title><title>Y</title><text>[[A]]</text>", "Y", ["A"]),
     ("<title>X</title><title></title><text>[[A]]</text>", None, None),

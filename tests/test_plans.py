@@ -51,7 +51,7 @@ def no_broadcast(spark):
 
 
 def test_graph_extraction_is_narrow(spark, data_root):
-    lines = read_wiki_lines(spark, os.path.join(data_root, "sf0.001"), spread=False)
+    lines = read_wiki_lines(spark, os.path.join(data_root, "sf0.001"))
     plan = _final_plan(extract.build_link_graph(lines))
     assert "Exchange" not in plan
     assert "EvalPython" not in plan

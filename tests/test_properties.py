@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import lines_frame
+from small_corpus import lines_frame
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import lines_frame
-from test_extract import SMALL_CORPUS
+from small_corpus import SMALL_CORPUS, lines_frame
 
 from linkrank.operators import rank
 from linkrank.operators.order import sort_ranking, top_pages

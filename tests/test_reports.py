@@ -6,8 +6,7 @@ import os
 from collections import Counter
 
 import pytest
-from conftest import lines_frame
-from test_extract import SMALL_CORPUS
+from small_corpus import SMALL_CORPUS, lines_frame
 
 from linkrank.operators import analysis, approx, extract
 from linkrank.operators.graph import collapse_duplicate_titles

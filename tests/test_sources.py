@@ -6,10 +6,9 @@ import os
 import struct
 
 import pytest
-from conftest import lines_frame
+from small_corpus import SMALL_CORPUS, lines_frame
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from test_extract import SMALL_CORPUS
 
 from linkrank.functions.doubles import format_double
 from linkrank.operators.extract import count_pages
