@@ -180,6 +180,7 @@ def pack_documents(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
             "row", F.monotonically_increasing_id()
         ),
         "token-ids",
+        compression="zstd",
     )
     full = F.floor(F.col("n_tokens") / window).cast("int")
     rest = F.col("n_tokens") % window
