@@ -80,3 +80,14 @@ def test_ranking_leaves_the_session_and_its_partition_count_alone(spark):
     with pytest.raises(Exception):
         RankGraph(spark.range(1))
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_records_that_text_would_change_are_listed(spark, scratch_dir):
+    lines = lines_frame(
+        spark,
+        ["A\t0.5----B####", "T\t0.5----A#####", "T\t0.5----A#####", "two\nlines\t1----", "F\t5----C#####D####",
+         "big\t1.0E400----", "small\t1.0E-400----", "plain\t0.2775000----", "bad\tx----", "u\u2028\t1----Z####"],
+    )
+    state = text_state.read_graph_state(lines)
+    got = {r.line_id: r.links_back for r in text_state.round_trip_losses(state, f"{scratch_dir}/out").collect()}
+    assert got == {2: ["A", "", "#"], 3: ["A", "", "#"], 4: None, 6: None}
