@@ -9,6 +9,7 @@ from linkrank.operators import analysis, extract
 from linkrank.operators import graph as ops
 from linkrank.operators.order import top_k
 from linkrank.sources.corpus import read_wiki_lines
+from linkrank.workspace import reliable_checkpoint
 
 
 def seeded_state(lines: DataFrame, keys: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -102,19 +103,20 @@ def top_link_targets(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
     """``position, target, occurrences, is_page``: the k most linked targets."""
     graph = _lines_and_graph(spark, tables_dir)[1]
     order = [F.col("occurrences").desc(), F.col("target").asc()]
-    best = top_k(analysis.link_target_counts(graph), k, order)
-    pages = analysis.page_titles(graph).select(
-        F.col("title").alias("target"), F.lit(True).alias("_page")
+    # Stored, because the k rows are used twice: to pick their pages, and for the result.
+    best = reliable_checkpoint(top_k(analysis.link_target_counts(graph), k, order))
+    titles = analysis.page_titles(graph).select(F.col("title").alias("target"))
+    # Both broadcast sides hold at most k rows; the page list itself never moves.
+    pages = (
+        titles.join(F.broadcast(best), "target", "left_semi")
+        .distinct()
+        .withColumn("_page", F.lit(True))
     )
-    # The k best rows are a bounded side; the page list is not broadcast.
-    return (
-        pages.join(F.broadcast(best), "target", "right")
-        .select(
-            "position",
-            "target",
-            "occurrences",
-            F.coalesce("_page", F.lit(False)).alias("is_page"),
-        )
+    return best.join(F.broadcast(pages), "target", "left").select(
+        "position",
+        "target",
+        "occurrences",
+        F.coalesce("_page", F.lit(False)).alias("is_page"),
     )
 
 
