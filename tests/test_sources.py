@@ -110,7 +110,9 @@ def test_state_round_trip(spark, scratch_dir):
     path = os.path.join(scratch_dir, "state")
     written = write_graph_state(state, path)
     back = read_graph_state(written.withColumnRenamed("line", "value"), keys=())
-    rows = lambda df: sorted((r.title, r.rank, tuple(r.links)) for r in df.collect())
+    def rows(df):
+        return sorted((r.title, r.rank, tuple(r.links)) for r in df.collect())
+
     assert rows(back) == rows(state)
 
 
@@ -214,7 +216,9 @@ def test_command_line_programs(spark, scratch_dir):
     corpus = os.path.join(scratch_dir, "corpus.txt")
     with open(corpus, "w", encoding="utf-8") as f:
         f.write("\n".join(SMALL_CORPUS) + "\n")
-    out = lambda name: os.path.join(scratch_dir, name)
+    def out(name):
+        return os.path.join(scratch_dir, name)
+
     assert main(["link-graph", corpus, out("count"), out("graph")]) == 0
     assert main(["rank", out("graph"), out("rank")]) == 0
     assert main(["sort", out("rank"), out("sorted")]) == 0
