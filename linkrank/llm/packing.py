@@ -15,6 +15,8 @@ import base64
 import os
 from collections.abc import Iterator
 from itertools import count
+from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ END_ID = 1
 MAX_PIECES = 4
 SWEEPS = 60
 
-RANKS_FILE = "byte_bpe_50k.tiktoken"
+RANKS_FILE, DEFINITION_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 #: How the vocabulary splits text before merging, and its one special token.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -36,35 +38,51 @@ SPLIT_PATTERN = (
 SPECIAL = {"<|endoftext|>": 50256}
 
 
-def tokenized(documents: DataFrame, text_col: str, ranks: bytes, end_id: int = END_ID) -> DataFrame:
+class Vocabulary(NamedTuple):
+    """Contents of the two files that define one vocabulary, for tiktoken and tokenizers."""
+
+    ranks: bytes
+    definition: bytes
+
+
+def tokenized(
+    documents: DataFrame, text_col: str, words: Vocabulary, end_id: int = END_ID
+) -> DataFrame:
     """Input rows with their token ids: ``document, ids, n_tokens``.
 
     ``document`` is the row without its text; ``ids`` holds unsigned little-endian
-    32-bit numbers and ends with ``end_id``. ``ranks`` is the content of a tiktoken
-    vocabulary file; it travels with the job, so workers need no copy of the file.
+    32-bit numbers and ends with ``end_id``. ``words`` travels with the job, so workers
+    need no copy of its files. tiktoken finds the ids; it gives up on about a million
+    blanks in a row, and texts that hold so many go to tokenizers, which is slower.
     """
     others = [F.col(f"`{c}`") for c in documents.columns if c != text_col]
     rows = documents.select(
         F.struct(*others, F.lit(None).cast("string").alias(text_col)).alias("document"),
         text_of(text_col).alias("text"),
     )
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(words))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
+        from tokenizers import Tokenizer
 
+        ranks, definition = shared.value
         table = {
             base64.b64decode(word): int(rank)
-            for word, rank in (line.split() for line in shared.value.splitlines() if line)
+            for word, rank in (line.split() for line in ranks.splitlines() if line)
         }
         encoding = tiktoken.Encoding(
             "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=SPECIAL
         )
+
+        def ids_of(text: str) -> list[int]:
+            try:
+                return encoding.encode(text, allowed_special="all")
+            except ValueError:
+                return Tokenizer.from_buffer(definition).encode(text, add_special_tokens=False).ids
+
         for batch in batches:
-            ids = [
-                np.array(encoding.encode(text, allowed_special="all") + [end_id], "<u4")
-                for text in batch.column("text").to_pylist()
-            ]
+            ids = [np.array(ids_of(text) + [end_id], "<u4") for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("document"),
@@ -266,10 +284,10 @@ def pack_documents(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
-def vocabulary(tokenizer_dir: str | None = None) -> bytes:
-    """The ranks file of a tokenizer folder (default: environment ``TOKENIZER_DIR``)."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as f:
-        return f.read()
+def vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The vocabulary in a tokenizer folder (default: environment ``TOKENIZER_DIR``)."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    return Vocabulary((folder / RANKS_FILE).read_bytes(), (folder / DEFINITION_FILE).read_bytes())
 
 
 def pieces_report(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -132,7 +132,7 @@ def test_one_document_stays_of_each_group(spark):
 def test_packed_pieces_give_back_every_document(spark):
     rng = random.Random(1)
     texts = [" ".join(rng.choices(["alpha", "beta", "Ω", "<|endoftext|>", "x1"], k=rng.randint(1, 900))) for _ in range(60)]
-    texts += [None, "", "", "long " * 9000, texts[0], texts[0]]
+    texts += [None, "", "", "long " * 9000, "a" + " " * 1_100_000 + "b", texts[0], texts[0]]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("ids", F.lit(1))
     tokens = packing.tokenized(documents, "text", packing.vocabulary())
     pieces = packing.pack_documents(tokens).select("document.doc_id", "*").toPandas()
