@@ -86,6 +86,7 @@ def search_tree(
     query_ids: np.ndarray,
     points: np.ndarray,
     ids: np.ndarray,
+    alone: np.ndarray,
     nodes: np.ndarray,
     longest: float,
     k: int,
@@ -93,7 +94,8 @@ def search_tree(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` best points of each query in a shard: positions (-1: none) and products.
 
-    ``points`` are in tree order. Points with the query's own id are passed over.
+    ``points`` are in tree order. ``ids`` holds each point's smallest id, ``alone`` whether
+    it has no other; points with the query's own id alone are passed over.
     """
     n = len(queries)
     best = np.full((n, k), -np.inf)
@@ -102,7 +104,8 @@ def search_tree(
 
     def look(who: np.ndarray, first: int, last: int) -> None:
         products = queries[who] @ points[first:last].T
-        products[query_ids[who][:, None] == ids[None, first:last]] = -np.inf
+        own = query_ids[who][:, None] == ids[None, first:last]
+        products[own & alone[None, first:last]] = -np.inf
         better = (products > best[who, -1:]).any(axis=1)
         who, products = who[better], products[better]
         if len(who):
@@ -150,15 +153,21 @@ def _tree_row(longest: float):
     def build(shard: pa.Table) -> pa.Table:
         ids = shard.column("id").to_numpy()
         points = np.stack(shard.column("vector").to_pylist()).astype(np.float64)
+        # Equal vectors are one point; ``ids`` lists the ids of each, smallest first.
+        by_id = np.argsort(ids, kind="stable")
+        points, point = np.unique(points[by_id], axis=0, return_inverse=True)
         order, nodes = build_tree(points, longest)
         inverse = np.argsort(order)
+        place = inverse[point.reshape(-1)]
+        ids = ids[by_id][np.argsort(place, kind="stable")]
         inner = nodes["vantage"] >= 0
         nodes["vantage"][inner] = inverse[nodes["vantage"][inner]]
         return pa.table(
             {
                 "size": shard.column("size").slice(0, 1),
                 "shard": shard.column("shard").slice(0, 1),
-                "ids": pa.array([ids[order].astype("<i8").tobytes()], pa.binary()),
+                "ids": pa.array([ids.astype("<i8").tobytes()], pa.binary()),
+                "ends": pa.array([np.cumsum(np.bincount(place)).astype("<i8").tobytes()], pa.binary()),
                 "points": pa.array([points[order].tobytes()], pa.binary()),
                 "nodes": pa.array([nodes.tobytes()], pa.binary()),
             }
@@ -181,15 +190,26 @@ def _searcher(longest: float, k: int, factor: float):
                 ids, nodes = np.frombuffer(r["ids"], "<i8"), np.frombuffer(r["nodes"], NODE)
                 queries = np.array(r["queries"], np.float64)
                 query_ids = np.array(r["query_ids"], np.int64)
-                found, _ = search_tree(queries, query_ids, points, ids, nodes, longest, k + SPARE, factor)
+                ends = np.frombuffer(r["ends"], "<i8")
+                starts = np.concatenate([[0], ends[:-1]])
+                alone = ids[starts] == ids[ends - 1]
+                found, _ = search_tree(
+                    queries, query_ids, points, ids[starts], alone, nodes, longest, k + SPARE, factor
+                )
                 row, col = np.nonzero(found >= 0)
                 at = found[row, col]
+                scores = np.array([_exact(queries[i], points[j]) for i, j in zip(row, at)], np.float64)
+                # Of equal vectors, no more than the k smallest ids can be among the nearest.
+                same = [ids[starts[j] : ends[j]] for j in at]
+                same = [x[x != query_ids[i]][:k] for i, x in zip(row, same)]
+                copies = np.array([len(x) for x in same], np.int64)
+                row = np.repeat(row, copies)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "row": np.array(r["rows"], np.int64)[row],
                         "query_id": query_ids[row],
-                        "vec_id": ids[at],
-                        "score": np.array([_exact(queries[i], points[j]) for i, j in zip(row, at)], np.float64),
+                        "vec_id": np.concatenate([ids[:0], *same]),
+                        "score": np.repeat(scores, copies),
                     }
                 )
 
@@ -227,7 +247,7 @@ def nearest_neighbours(
         base.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), F.lit(shards)).cast("int"))
         .groupBy("size", "shard")
         .applyInArrow(
-            _tree_row(longest), "size int, shard int, ids binary, points binary, nodes binary"
+            _tree_row(longest), "size int, shard int, ids binary, ends binary, points binary, nodes binary"
         ),
         "vantage-point-trees",
     )

@@ -218,6 +218,7 @@ def test_nearest_neighbours_against_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32) * rng.uniform(0.5, 2, (1500, 1)).astype(np.float32)
     vectors[10:14] = vectors[9]  # ties
+    vectors[301:800] = vectors[300]  # a third of all vectors are the same
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(2000, None), (2020, [0.0] * 16), (2040, [float("nan")] * 16), (2060, [None] * 16), (None, [1.0] * 16), (2080, [])]
     frame = spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<float>")
