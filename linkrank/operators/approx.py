@@ -11,6 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.workspace import reliable_checkpoint
+
 # Executors run this module's Python helpers; ship them by value so workers do
 # not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -78,7 +80,8 @@ def approx_heavy_targets(
     summaries = targets.select("target").mapInPandas(
         lambda it: frequent_items_partition(it, counters), "target string, n bigint"
     )
-    merged = summaries.groupBy("target").agg(F.sum("n").alias("n"))
+    # Stored, because the total and the counts both read it: a bounded number per task.
+    merged = reliable_checkpoint(summaries.groupBy("target").agg(F.sum("n").alias("n")))
     total = merged.filter(F.col("target").isNull()).select("n").scalar()
     estimate = F.col("n") + F.lit(error_share / 2.0) * total
     return merged.filter(

@@ -32,7 +32,7 @@ def assign_namespaces(pages: DataFrame, namespaces: DataFrame) -> DataFrame:
     namespace's name or an alias, case-sensitively; otherwise (or without a
     colon) it is in the namespace whose name is empty.
     """
-    prefixes = namespace_prefixes(namespaces)
+    prefixes = namespace_prefixes(namespaces).filter(~F.contains("prefix", F.lit(":")))
     small = prefixes.count() <= BROADCAST_PREFIX_LIMIT
     lookup = prefixes.select(
         F.col("prefix").alias("_prefix"),
@@ -42,7 +42,11 @@ def assign_namespaces(pages: DataFrame, namespaces: DataFrame) -> DataFrame:
     if small:
         lookup = F.broadcast(lookup)
     main = namespaces.filter(F.col("name") == "").orderBy("ns_id").limit(1)
-    title_prefix = F.when(F.instr("title", ":") > 0, F.substring_index("title", ":", 1))
+    # Titles without a colon get keys of their own that no prefix equals, so that they
+    # don't meet in one task if the list is too long to broadcast.
+    title_prefix = F.when(
+        F.instr("title", ":") > 0, F.substring_index("title", ":", 1)
+    ).otherwise(F.concat(F.lit(":"), "title"))
     matched = pages.withColumn("_prefix", title_prefix).join(lookup, "_prefix", "left")
     return matched.select(
         *pages.columns,

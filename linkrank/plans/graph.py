@@ -57,9 +57,10 @@ def collapse_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def match_known_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``title, inbound``: first-round inbound rank of every page, 0.0 if none."""
-    graph = _lines_and_graph(spark, tables_dir)[1]
-    pages = analysis.page_titles(graph)
-    return ops.match_known_pages(pages, sum_inbound(spark, tables_dir))
+    # Stored, so that the corpus is parsed once for the pages and their messages.
+    state = reliable_checkpoint(seed_ranks(spark, tables_dir))
+    inbound = ops.sum_inbound(ops.distribute_rank(state, keys=("line_id",)))
+    return ops.match_known_pages(analysis.page_titles(state), inbound)
 
 
 def link_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row profile of the corpus and its link graph."""
     lines, graph = _lines_and_graph(spark, tables_dir)
-    return analysis.corpus_stats(lines, graph)
+    # Stored, so that the corpus is parsed once for all figures of the graph.
+    return analysis.corpus_stats(lines, reliable_checkpoint(graph))
 
 
 def reciprocal_links(spark: SparkSession, tables_dir: str) -> DataFrame:

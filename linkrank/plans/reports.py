@@ -9,9 +9,10 @@ from linkrank.operators import approx, extract
 from linkrank.operators.analysis import link_occurrences
 from linkrank.operators.namespaces import assign_namespaces
 from linkrank.operators.order import rank_order, top_k_per_group
-from linkrank.operators.upsert import merge_graph_records
 from linkrank.plans.rank import page_ranks
 from linkrank.sources.corpus import read_table, read_wiki_lines
+from linkrank.sources.graph_table import merge_into_graph_table, read_graph_table
+from linkrank.workspace import new_work_dir
 
 
 def _ranked_with_namespaces(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,10 +43,18 @@ def graph_records_with_load_time(lines: DataFrame) -> DataFrame:
     return extract.build_link_graph(lines, keys=("line_id", "loaded_at"))
 
 
-def upsert_graph_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``title, links, line_id, loaded_at``: each title's latest loaded record."""
+def upsert_graph_table(
+    spark: SparkSession, tables_dir: str, table_dir: str | None = None
+) -> DataFrame:
+    """``title, links, line_id, loaded_at``: each title's latest loaded record.
+
+    The corpus lines are merged into the table stored in ``table_dir`` (default: a new
+    table under the checkpoint folder).
+    """
+    table_dir = table_dir or new_work_dir(spark, "graph-table")
     records = graph_records_with_load_time(read_wiki_lines(spark, tables_dir))
-    return merge_graph_records(None, records)
+    merge_into_graph_table(records, table_dir)
+    return read_graph_table(spark, table_dir)
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> DataFrame:

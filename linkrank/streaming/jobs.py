@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from linkrank.functions.text import is_non_blank, last_title
 from linkrank.operators import extract
 from linkrank.operators.analysis import link_occurrences
-from linkrank.operators.upsert import merge_graph_records
 from linkrank.plans.rank import rank_corpus
 from linkrank.sources.corpus import table_path
+from linkrank.sources.graph_table import merge_into_graph_table, read_graph_table
 from linkrank.streaming.sources import line_stream, read_batches, write_batch
 from linkrank.workspace import (
     new_work_dir,
     reliable_checkpoint,
+    remove_own_output,
 )
 
 LATENESS = "24 hours"
@@ -177,27 +178,28 @@ def stream_lines_per_hour(
 
 
 def run_upsert_graph(lines: DataFrame, work_dir: str) -> None:
-    """Merge each batch into a graph table keyed by title (latest loaded line wins).
+    """Merge each batch into a stored table keyed by title (latest loaded line wins).
 
-    Each batch writes its own winners; the table is their merge, which is
-    order-independent and idempotent, so an older line never replaces a newer
-    one whatever order the batches land in.
+    An older line never replaces a newer one, whatever order the batches land in.
+    Versions of the table that this run wrote and replaced are removed, but for the
+    last one, which may still have readers.
     """
+    spark = lines.sparkSession
     records = extract.build_link_graph(lines, keys=("line_id", "loaded_at"))
+    written: list[str] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(merge_graph_records(None, batch), f"{work_dir}/merges", batch_id)
+        version = merge_into_graph_table(batch, f"{work_dir}/table", batch_id)
+        if version:
+            written.append(version)
+        while len(written) > 2:
+            remove_own_output(spark, written.pop(0))
 
     _run(records.writeStream.foreachBatch(merge), f"{work_dir}/checkpoint")
 
 
 def current_graph_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    merges = read_batches(
-        spark,
-        f"{work_dir}/merges",
-        "title string, links array<string>, line_id bigint, loaded_at timestamp",
-    )
-    return merge_graph_records(None, merges.drop("batch_id"))
+    return read_graph_table(spark, f"{work_dir}/table")
 
 
 def stream_upsert_graph(

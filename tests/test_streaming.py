@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from linkrank.operators import extract
 from linkrank.operators.analysis import link_occurrences
 from linkrank.operators.upsert import merge_graph_records
+from linkrank.plans.rank import rank_corpus
+from linkrank.sources.graph_table import merge_into_graph_table, read_graph_table
 from linkrank.streaming import jobs
 from linkrank.streaming.sources import line_stream
 
@@ -101,3 +103,34 @@ def test_merge_is_order_independent(spark, data_root):
     twice = merge_graph_records(stepwise, records)
     assert whole.exceptAll(stepwise).count() == 0
     assert whole.exceptAll(twice).count() == 0 and twice.count() == whole.count()
+
+
+def test_stored_table_keeps_the_latest_record_of_each_title(spark, scratch_dir):
+    def record(title, link, line_id, day):
+        return spark.sql(
+            f"SELECT '{title}' title, array('{link}') links, {line_id}L line_id, timestamp'2026-03-0{day}' loaded_at"
+        )
+
+    folder = os.path.join(scratch_dir, "table")
+    assert read_graph_table(spark, folder).count() == 0
+    newer = record("A", "new", 2, 5).unionByName(record("B", "b", 3, 5))
+    for records in (newer, newer, record("A", "old", 9, 1), record("C", "c", 4, 6)):
+        merge_into_graph_table(records, folder)
+    expected = [("A", ["new"], 2), ("B", ["b"], 3), ("C", ["c"], 4)]
+    found = read_graph_table(spark, folder).orderBy("title").collect()
+    assert [tuple(r)[:3] for r in found] == expected
+    # A version that exists stays as it is.
+    assert merge_into_graph_table(record("A", "again", 10, 9), folder, version=3) is None
+    assert sorted(read_graph_table(spark, folder).collect()) == sorted(found)
+
+
+def test_top_pages_are_ranked_anew_after_each_batch(spark, data_root, scratch_dir):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "wiki_lines.parquet"))
+    incoming, work_dir = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "rerank")
+    lines.repartition(3, "line_id").write.parquet(incoming)
+    jobs.run_rerank(line_stream(spark, incoming, max_files_per_trigger=1), work_dir, k=20)
+    got, expected = (
+        [(r.position, r.title, round(r["rank"], 9)) for r in df.orderBy("position").collect()]
+        for df in (jobs.current_top(spark, work_dir), rank_corpus(lines, k=20))
+    )
+    assert got == expected and len(got) == 20
