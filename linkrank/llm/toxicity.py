@@ -23,9 +23,12 @@ BEGINNINGS = (4, 5)
 #: Labelled texts used for training, picked by a seeded hash.
 TRAINING_ROWS = 15_000
 #: A term counts if it occurs in this many training texts, and if the toxic ones among
-#: them are this many standard deviations from their usual share. Other terms say more
-#: about single texts than about toxicity.
+#: them are this many standard deviations from their usual share, or if its meeting with
+#: another term tells toxic texts that are missed otherwise. Other terms say more about
+#: single texts than about toxicity.
 MIN_TEXTS, MIN_DEVIATIONS = 5, 4
+#: Chance that any pair of terms at all is taken for telling without being so.
+PAIR_ERROR = 0.01
 #: Small samples are gone through more often, until this many batches are seen.
 EPOCHS, MIN_BATCHES, BATCH, RATE, DECAY = 40, 3000, 128, 0.2, 1e-5
 THRESHOLD = 0.7
@@ -91,15 +94,83 @@ def _telling_terms(texts: list[np.ndarray], labels: np.ndarray, rate: float) ->
     return (seen >= MIN_TEXTS) & (np.abs(toxic - seen * rate) > MIN_DEVIATIONS * spread)
 
 
+def _surprise(toxic: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Chernoff's bound on -log P(so many toxic texts or more), 0 if no more than expected."""
+    toxic, expected = np.asarray(toxic, float), np.maximum(expected, 1e-9)
+    more = toxic > expected
+    return np.where(more, toxic * np.log(np.where(more, toxic / expected, 1)) - toxic + expected, 0)
+
+
+def _meeting_terms(texts: list[np.ndarray], labels: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Terms of pairs that meet in more of the missed toxic texts than ``scores`` explain.
+
+    Every pair that meets in ``MIN_TEXTS`` missed texts is tested, however neutral its
+    members are alone. The clearest pairs come first, and each has to explain texts that
+    those before it don't, so copies of one text don't bring in all of its words.
+    """
+    missed = (labels == 1) & (scores < THRESHOLD)
+    if missed.sum() < MIN_TEXTS:
+        return np.zeros(0, int)
+    # Toxic texts that are found already say nothing for or against a pair.
+    scores = np.where((labels == 1) & ~missed, 0, scores)
+    lengths = [len(t) for t in texts]
+    terms, text = np.concatenate(texts), np.repeat(np.arange(len(texts)), lengths)
+    often = np.bincount(terms[missed[text]], minlength=BUCKETS) >= MIN_TEXTS
+    terms, text = terms[often[terms]], text[often[terms]]
+    names, terms = np.unique(terms, return_inverse=True)
+    ends = np.cumsum(np.bincount(text, minlength=len(texts)))
+    by_text = np.split(terms, ends[:-1])
+    holders = np.split(text[np.argsort(terms, kind="stable")], np.cumsum(np.bincount(terms))[:-1])
+    seen = np.bincount(np.concatenate(texts), minlength=BUCKETS) >= MIN_TEXTS
+    enough = np.log(max(1, int(seen.sum())) ** 2 / 2 / PAIR_ERROR)
+
+    def surprises(term: int, rows: np.ndarray) -> np.ndarray:
+        """Per partner, how surprising the missed texts are in which ``term`` meets it."""
+        met, sizes = np.concatenate([by_text[i] for i in rows]), [len(by_text[i]) for i in rows]
+        hits = np.bincount(met, np.repeat(missed[rows], sizes), len(names))
+        hits[term] = 0
+        return _surprise(hits, np.bincount(met, np.repeat(scores[rows], sizes), len(names)))
+
+    pairs = []
+    for term, rows in enumerate(holders):
+        # Clean texts only make a meeting less surprising, so the few missed ones go first.
+        if surprises(term, rows[missed[rows]]).max() >= enough:
+            found = surprises(term, rows)
+            if found.max() >= enough:
+                pairs.append((-found.max(), term, int(found.argmax())))
+    chosen: set[int] = set()
+    for _, one, other in sorted(pairs):
+        rows = np.intersect1d(holders[one], holders[other], assume_unique=True)
+        if _surprise(missed[rows].sum(), scores[rows].sum()) >= enough:
+            chosen |= {one, other}
+            missed[rows] = False
+    return names[sorted(chosen)]
+
+
 def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Model:
-    """Fit a model by AdaGrad on the logistic loss; without labels it scores 0.5."""
-    random = np.random.default_rng(seed)
-    weights = np.zeros(BUCKETS)
-    vectors = np.zeros((BUCKETS, FACTORS))
+    """Fit a model to the telling terms, then add those that tell only when they meet.
+
+    Without labels it scores 0.5.
+    """
     if not len(texts):
-        return Model(0.0, weights, vectors)
+        return Model(0.0, np.zeros(BUCKETS), np.zeros((BUCKETS, FACTORS)))
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
     telling = _telling_terms(texts, labels, rate)
+    ends = np.cumsum([len(t) for t in texts])
+    while True:
+        model = _fit(texts, labels, telling, rate, seed)
+        scores = model.scores(np.concatenate(texts), np.concatenate([[0], ends[:-1]]), ends)
+        more = _meeting_terms(texts, labels, scores)
+        if telling[more].all():
+            return model
+        telling[more] = True
+
+
+def _fit(texts: list[np.ndarray], labels: np.ndarray, telling: np.ndarray, rate: float, seed: int) -> Model:
+    """Fit weights and vectors of the telling terms by AdaGrad on the logistic loss."""
+    random = np.random.default_rng(seed)
+    weights = np.zeros(BUCKETS)
+    vectors = np.zeros((BUCKETS, FACTORS))
     texts = [t[telling[t]] for t in texts]
     vectors[telling] = random.normal(0, 0.02, (int(telling.sum()), FACTORS))
     bias = float(np.log(rate / (1 - rate)))

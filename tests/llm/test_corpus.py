@@ -176,6 +176,20 @@ def test_toxic_texts_are_found_on_held_out_rows(spark):
     assert toxicity.toxicity_model(documents.limit(0), marks).weights.any().item() is False
 
 
+def test_texts_are_toxic_if_two_neutral_words_meet():
+    # Made-up terms: 1 and 2 are as common in clean texts as in toxic ones and harm only
+    # together; 3 is an insult by itself.
+    rng = random.Random(1)
+    kinds = rng.choices([(1, 2), (1,), (2,), (3,), ()], [6, 24, 24, 12, 34], k=3000)
+    texts = [np.array([*kind, *rng.sample(range(10, 310), 55)]) for kind in kinds]
+    toxic = np.array([kind in ((1, 2), (3,)) for kind in kinds], float)
+    model = toxicity.train(texts[:2000], toxic[:2000])
+    ends = np.cumsum([len(t) for t in texts[2000:]])
+    found = model.scores(np.concatenate(texts[2000:]), np.append(0, ends[:-1]), ends) >= toxicity.THRESHOLD
+    met = np.array([kind == (1, 2) for kind in kinds[2000:]])
+    assert found[met].mean() > 0.95 and found[toxic[2000:] == 0].mean() < 0.01
+
+
 def test_archives_round_trip(spark, scratch_dir):
     pages = spark.createDataFrame(
         [(4, "http://a/", "<p>é</p>"), (2, "http://b/\r\nX: y", "<p>é</p>"), (3, None, None), (1, "u", ""), (2, "http://b/", "<p>é</p>"),
