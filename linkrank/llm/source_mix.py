@@ -22,9 +22,9 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SEED = 17
 
-#: Words of budget that the knapsack table covers; what is above is filled from
-#: counts in proportion first.
-KNAPSACK_WORDS = 1 << 16
+#: Words of budget that the knapsack table covers at least, and how many of the longest
+#: documents it has room for; what is above is filled from counts in proportion first.
+KNAPSACK_WORDS, KNAPSACK_DOCUMENTS = 1 << 16, 8
 #: Hash ranges per length: bounds what one task ranks to find a length's cutoff.
 HASH_BUCKETS = 4096
 
@@ -34,28 +34,30 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
 
     An equal share of every size comes first, then whole documents from the longest
     down until the rest fits the knapsack table, then subset sums over the documents
-    left. The result never exceeds ``budget`` and reaches it unless no subset does.
+    left. The table grows with the longest document, so that a long one can still take
+    the place of many short ones. The result never exceeds ``budget`` and reaches it
+    if the documents left to the table can.
     """
     sizes, counts = sizes.astype(object), counts.astype(object)
     total = sum(sizes * counts)
     if budget >= total:
         return counts.astype(np.int64)
     # Kept back for the knapsack: room for several documents of any length.
-    spare = min(KNAPSACK_WORDS // 2, 8 * max(sizes))
+    longest = max(sizes)
+    spare = KNAPSACK_DOCUMENTS * longest
     take = counts * max(0, budget - spare) // total
     left = budget - sum(sizes * take)
     order = np.argsort(-sizes.astype(np.int64), kind="stable")
     for i in order:
-        if left <= KNAPSACK_WORDS:
+        if left <= max(KNAPSACK_WORDS, spare + longest):
             break
         more = min(counts[i] - take[i], (left - spare) // sizes[i])
         take[i] += more
         left -= more * sizes[i]
-    left = min(left, KNAPSACK_WORDS)
     # reached[w]: some subset has w words; by[w]: the item that first made it.
     reached = np.zeros(left + 1, bool)
     reached[0] = True
-    by = np.full(left + 1, -1)
+    by = np.full(left + 1, -1, np.int32)
     items: list[tuple[int, int]] = []
     for i in order:
         free, lot = counts[i] - take[i], 1

@@ -61,6 +61,15 @@ def test_budget_is_met_exactly_if_lengths_allow():
         assert (take >= 0).all() and (take <= counts).all() and best - (sizes * take).sum() <= 2
 
 
+@pytest.mark.parametrize(
+    "sizes, counts, budget",
+    [([100, 500_000], [5000, 1], 900_000), ([70_000, 100_000], [2, 1], 140_000), ([7, 90_000], [10**6, 900], 80_000_001)],
+)
+def test_long_documents_take_the_place_of_short_ones(sizes, counts, budget):
+    take = source_mix.fit_budget(np.array(sizes), np.array(counts), budget)
+    assert (take >= 0).all() and (take <= counts).all() and (take * sizes).sum() == budget
+
+
 def test_sources_come_near_their_targets(spark):
     rng = random.Random(3)
     # One source is far larger, one tiny, one null, one has no words.
