@@ -89,8 +89,8 @@ def structure_p_value(token: Column) -> Column:
 
     The encoding is inferred as the smallest of hex, base32, base36 and base64 that
     holds the token's symbols. The three tests' smallest p-value is taken, times
-    three. Tokens of digits, or without a digit or a change of case, get 0: no
-    encoding of random bytes of this length looks like them.
+    three. Tokens of digits only, and those without a digit whose letters are all of one
+    case, get 0: random bytes of this length hardly ever look like them.
     """
     size = (
         F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16)
@@ -147,7 +147,9 @@ def structure_p_value(token: Column) -> Column:
         tails = F.least(_upper_tail(chi_z), 2 * _upper_tail(runs_z), 2 * _upper_tail(serial()))
         return F.least(F.lit(1.0), 3 * tails)
 
-    mixed = token.rlike("[0-9]") & token.rlike("[A-Za-z]")
+    mixed = token.rlike("[A-Za-z]") & (
+        token.rlike("[0-9]") | (token.rlike("[A-Z]") & token.rlike("[a-z]"))
+    )
     codes = F.transform(F.split(token, ""), lambda c: F.ascii(c).cast("double"))
     return F.when(mixed, let(codes, tests)).otherwise(0.0)
 
