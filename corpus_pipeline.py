@@ -53,7 +53,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pieces of all documents with their places in the packed sequences."""
+    """Pieces of all documents: their token ids and their places in the packed sequences."""
     return pieces_report(docs)
 
 
@@ -67,7 +67,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder of tables."""
+    """Apply all stages to the documents of a folder of tables.
+
+    The result has one row per piece of a packed sequence; its token ids are in ``ids``,
+    little-endian and 32 bits wide. Null and empty texts score like any text with no
+    telling word, are near-duplicates of each other, and fill one closing token. Repeated
+    rows are near-duplicates. An empty table of documents gives an empty result.
+    """
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, tables_dir), name.replace(" ", "-"))

@@ -291,7 +291,11 @@ def vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 
 
 def pieces_report(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``documents`` and list the pieces with a checksum of their ids."""
+    """Pack ``documents`` and list the pieces with their ids and a checksum of them.
+
+    ``ids`` holds little-endian unsigned 32-bit token ids. Null and empty texts have no
+    token but the closing one.
+    """
     tokens = tokenized(documents.select("doc_id", "text"), "text", vocabulary(tokenizer_dir))
     return pack_documents(tokens).select(
         "document.doc_id",
@@ -301,9 +305,10 @@ def pieces_report(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
         "doc_tokens",
         "sequence_id",
         "offset",
+        "ids",
     )
 
 
 def packing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per piece of all documents: where it comes from and where it lies."""
-    return pieces_report(read_table(spark, tables_dir, "documents"))
+    return pieces_report(read_table(spark, tables_dir, "documents")).drop("ids")

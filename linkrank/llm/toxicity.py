@@ -29,6 +29,8 @@ TRAINING_ROWS = 15_000
 MIN_TEXTS, MIN_DEVIATIONS = 5, 4
 #: Chance that any pair of terms at all is taken for telling without being so.
 PAIR_ERROR = 0.01
+#: Most missed texts and terms among which such pairs are looked for, and how often.
+MEETING_TEXTS, MEETING_TERMS, MEETING_ROUNDS = 2_048, 8_192, 4
 #: Small samples are gone through more often, until this many batches are seen.
 EPOCHS, MIN_BATCHES, BATCH, RATE, DECAY = 40, 3000, 128, 0.2, 1e-5
 THRESHOLD = 0.7
@@ -101,50 +103,81 @@ def _surprise(toxic: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return np.where(more, toxic * np.log(np.where(more, toxic / expected, 1)) - toxic + expected, 0)
 
 
+def _incidence(texts: list[np.ndarray], rows: np.ndarray, number: np.ndarray, width: int) -> np.ndarray:
+    """Which of the numbered terms each chosen text holds, as 0 and 1."""
+    out = np.zeros((len(rows), width), np.float32)
+    for i, row in enumerate(rows):
+        held = number[texts[row]]
+        out[i, held[held >= 0]] = 1
+    return out
+
+
 def _meeting_terms(texts: list[np.ndarray], labels: np.ndarray, scores: np.ndarray) -> np.ndarray:
     """Terms of pairs that meet in more of the missed toxic texts than ``scores`` explain.
 
-    Every pair that meets in ``MIN_TEXTS`` missed texts is tested, however neutral its
-    members are alone. The clearest pairs come first, and each has to explain texts that
-    those before it don't, so copies of one text don't bring in all of its words.
+    However neutral its members are alone, a pair is tested if it meets in missed texts.
+    The clearest pairs come first, and each has to explain texts that those before it
+    don't, so copies of one text don't bring in all of its words. Pairs are counted by
+    products of bounded tables: ``MEETING_TEXTS`` missed texts and ``MEETING_TERMS`` terms.
     """
+    nothing = np.zeros(0, int)
     missed = (labels == 1) & (scores < THRESHOLD)
     if missed.sum() < MIN_TEXTS:
-        return np.zeros(0, int)
+        return nothing
     # Toxic texts that are found already say nothing for or against a pair.
-    scores = np.where((labels == 1) & ~missed, 0, scores)
-    lengths = [len(t) for t in texts]
-    terms, text = np.concatenate(texts), np.repeat(np.arange(len(texts)), lengths)
-    often = np.bincount(terms[missed[text]], minlength=BUCKETS) >= MIN_TEXTS
-    terms, text = terms[often[terms]], text[often[terms]]
-    names, terms = np.unique(terms, return_inverse=True)
-    ends = np.cumsum(np.bincount(text, minlength=len(texts)))
-    by_text = np.split(terms, ends[:-1])
-    holders = np.split(text[np.argsort(terms, kind="stable")], np.cumsum(np.bincount(terms))[:-1])
+    weights = np.where((labels == 1) & ~missed, 0, scores)
     seen = np.bincount(np.concatenate(texts), minlength=BUCKETS) >= MIN_TEXTS
     enough = np.log(max(1, int(seen.sum())) ** 2 / 2 / PAIR_ERROR)
-
-    def surprises(term: int, rows: np.ndarray) -> np.ndarray:
-        """Per partner, how surprising the missed texts are in which ``term`` meets it."""
-        met, sizes = np.concatenate([by_text[i] for i in rows]), [len(by_text[i]) for i in rows]
-        hits = np.bincount(met, np.repeat(missed[rows], sizes), len(names))
-        hits[term] = 0
-        return _surprise(hits, np.bincount(met, np.repeat(scores[rows], sizes), len(names)))
-
-    pairs = []
-    for term, rows in enumerate(holders):
-        # Clean texts only make a meeting less surprising, so the few missed ones go first.
-        if surprises(term, rows[missed[rows]]).max() >= enough:
-            found = surprises(term, rows)
-            if found.max() >= enough:
-                pairs.append((-found.max(), term, int(found.argmax())))
-    chosen: set[int] = set()
-    for _, one, other in sorted(pairs):
-        rows = np.intersect1d(holders[one], holders[other], assume_unique=True)
-        if _surprise(missed[rows].sum(), scores[rows].sum()) >= enough:
-            chosen |= {one, other}
-            missed[rows] = False
-    return names[sorted(chosen)]
+    rows = np.flatnonzero(missed)[:MEETING_TEXTS]
+    # A term in fewer missed texts than this cannot be surprising enough with any other.
+    least = float(np.clip(weights[rows].min(), 1e-6, 0.99))
+    fewest = max(MIN_TEXTS, enough / (least - 1 - np.log(least)))
+    often = np.bincount(np.concatenate([texts[i] for i in rows]), minlength=BUCKETS)
+    names = np.flatnonzero(often >= fewest)
+    names = names[np.argsort(-often[names], kind="stable")][:MEETING_TERMS]
+    if len(names) < 2:
+        return nothing
+    number = np.full(BUCKETS, -1)
+    number[names] = np.arange(len(names))
+
+    # Clean texts only make a meeting less surprising, so the few missed ones go first.
+    held = _incidence(texts, rows, number, len(names))
+    clearest = np.zeros(len(names))
+    for at in range(0, len(names), 512):
+        some = held[:, at : at + 512].T
+        found = _surprise(some @ held, (some * weights[rows].astype(np.float32)) @ held)
+        found[np.arange(len(some)), np.arange(at, at + len(some))] = 0
+        clearest[at : at + 512] = found.max(axis=1)
+    chosen = np.argsort(-clearest, kind="stable")[:512]
+    chosen = chosen[clearest[chosen] >= enough]
+    if not len(chosen):
+        return nothing
+    hits, expected = np.zeros((2, len(chosen), len(names)))
+    for at in range(0, len(texts), 1024):
+        block = np.arange(at, min(at + 1024, len(texts)))
+        held = _incidence(texts, block, number, len(names))
+        hits += (held[:, chosen] * missed[block, None]).T @ held
+        expected += (held[:, chosen] * weights[block, None]).T @ held
+    found = _surprise(hits, expected)
+    found[np.arange(len(chosen)), chosen] = 0
+    terms, text = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    order = np.argsort(terms, kind="stable")
+    terms, text = terms[order], text[order]
+
+    def holders(term: int) -> np.ndarray:
+        return text[np.searchsorted(terms, term) : np.searchsorted(terms, term, "right")]
+
+    partner = found.argmax(axis=1)
+    telling: set[int] = set()
+    for i in np.argsort(-found.max(axis=1), kind="stable"):
+        if found[i, partner[i]] < enough:
+            break
+        pair = names[[chosen[i], partner[i]]]
+        both = np.intersect1d(holders(pair[0]), holders(pair[1]))
+        if _surprise(missed[both].sum(), weights[both].sum()) >= enough:
+            telling |= set(pair.tolist())
+            missed[both] = False
+    return np.array(sorted(telling), int)
 
 
 def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Model:
@@ -157,13 +190,14 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Model:
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
     telling = _telling_terms(texts, labels, rate)
     ends = np.cumsum([len(t) for t in texts])
-    while True:
+    for _ in range(MEETING_ROUNDS):
         model = _fit(texts, labels, telling, rate, seed)
         scores = model.scores(np.concatenate(texts), np.concatenate([[0], ends[:-1]]), ends)
         more = _meeting_terms(texts, labels, scores)
         if telling[more].all():
             return model
         telling[more] = True
+    return _fit(texts, labels, telling, rate, seed)
 
 
 def _fit(texts: list[np.ndarray], labels: np.ndarray, telling: np.ndarray, rate: float, seed: int) -> Model:

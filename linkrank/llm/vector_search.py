@@ -149,6 +149,15 @@ def search_tree(
     return found, best
 
 
+def _equals_at_limit(
+    query: np.ndarray, own: int, points: np.ndarray, ids: np.ndarray, alone: np.ndarray, limit: float, k: int
+) -> np.ndarray:
+    """The ``k`` best of all points that reach ``limit``, by exact product, then smallest id."""
+    reach = np.flatnonzero((points @ query >= limit) & ~((ids == own) & alone))
+    exact = np.array([_exact(query, points[i]) for i in reach])
+    return reach[np.lexsort((ids[reach], -exact))[:k]]
+
+
 def _tree_row(longest: float):
     def build(shard: pa.Table) -> pa.Table:
         ids = shard.column("id").to_numpy()
@@ -193,9 +202,17 @@ def _searcher(longest: float, k: int, factor: float):
                 ends = np.frombuffer(r["ends"], "<i8")
                 starts = np.concatenate([[0], ends[:-1]])
                 alone = ids[starts] == ids[ends - 1]
-                found, _ = search_tree(
+                found, best = search_tree(
                     queries, query_ids, points, ids[starts], alone, nodes, longest, k + SPARE, factor
                 )
+                # If even the spare ones equal the last wanted, more points may: look at all.
+                blur = 1e-12 * longest**2
+                for i in np.flatnonzero((best[:, -1] >= best[:, k - 1] - blur) & (found[:, -1] >= 0)):
+                    at_limit = _equals_at_limit(
+                        queries[i], query_ids[i], points, ids[starts], alone, best[i, k - 1] - blur, k + SPARE
+                    )
+                    found[i] = -1
+                    found[i, : len(at_limit)] = at_limit
                 row, col = np.nonzero(found >= 0)
                 at = found[row, col]
                 scores = np.array([_exact(queries[i], points[j]) for i, j in zip(row, at)], np.float64)

@@ -7,6 +7,7 @@ import hashlib
 import io
 import os
 import random
+import time
 import zipfile
 
 import numpy as np
@@ -185,6 +186,23 @@ def test_toxic_texts_are_found_on_held_out_rows(spark):
     assert toxicity.toxicity_model(documents.limit(0), marks).weights.any().item() is False
 
 
+def test_missed_texts_without_a_common_term_are_no_obstacle():
+    # Made-up terms: toxic texts share nothing with each other, so none can be found.
+    texts = [np.array([1, 2, 3]) if i % 5 else np.array([100 + i]) for i in range(60)]
+    toxic = np.array([i % 5 == 0 for i in range(60)], float)
+    model = toxicity.train(texts, toxic)
+    ends = np.cumsum([len(t) for t in texts])
+    assert (model.scores(np.concatenate(texts), np.append(0, ends[:-1]), ends) < toxicity.THRESHOLD).all()
+
+
+def test_training_ends_soon_if_labels_are_noise():
+    rng = np.random.default_rng(1)
+    texts = [np.unique(rng.zipf(1.3, 800) % toxicity.BUCKETS) for _ in range(3000)]
+    start = time.monotonic()
+    toxicity.train(texts, (rng.random(3000) < 0.3).astype(float))
+    assert time.monotonic() - start < 120
+
+
 def test_texts_are_toxic_if_two_neutral_words_meet():
     # Made-up terms: 1 and 2 are as common in clean texts as in toxic ones and harm only
     # together; 3 is an insult by itself.
@@ -273,3 +291,14 @@ def test_pipeline_keeps_the_columns_of_documents(spark, data_root):
         assert docs.columns == documents.columns and docs.count()
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, tables)
     assert {"doc_id", "sequence_id", "offset"} <= set(pieces.columns) and pieces.count()
+
+
+@pytest.mark.parametrize("shard_vectors", [300, 16_384])
+def test_smallest_ids_come_first_among_equal_products(spark, monkeypatch, shard_vectors):
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", shard_vectors)
+    # Different vectors, all with the same product with the query, and one better one.
+    rows = [(i, [1.0, float(i % 40), float(i // 40)]) for i in range(1, 1500)]
+    rows += [(2000, [2.0, 0.0, 0.0]), (0, [0.5, 0.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    got = vector_search.nearest_neighbours(vectors, vectors.filter("vec_id = 0"), k=20, factor=1.0)
+    assert [r.vec_id for r in got.orderBy("rank").collect()] == [2000, *range(1, 20)]
