@@ -418,3 +418,35 @@ t10 AS (SELECT title FROM r10 ORDER BY rank DESC, title LIMIT 100)
 SELECT (SELECT count(*) FROM t9 WHERE title IN (SELECT title FROM t10))::BIGINT AS kept,
        (SELECT count(*) FROM t10 WHERE title NOT IN (SELECT title FROM t9))::BIGINT AS entered,
        (SELECT count(*) FROM t9 WHERE title NOT IN (SELECT title FROM t10))::BIGINT AS left"""
+
+
+def _form(text: str) -> str:
+    """A title's text in NFC, trimmed, its first character in upper case."""
+    t = f"trim(nfc_normalize({text}), ' ')"
+    return f"(CASE WHEN length(upper(left({t}, 1))) = 1 THEN upper(left({t}, 1)) ELSE left({t}, 1) END || substr({t}, 2))"
+
+
+RESOLVE_LINKS_SQL = f"""WITH {_PARSED},
+forms AS (
+  SELECT form, coalesce(min(title) FILTER (WHERE title = form), min(title)) AS page
+  FROM (SELECT DISTINCT title, {_form("title")} AS form FROM graph) WHERE form <> '' GROUP BY form
+),
+tokens AS ({EXTRACT_LINKS_SQL}),
+formed AS (SELECT *, {_form("split_part(split_part(link, '|', 1), '#', 1)")} AS form FROM tokens)
+SELECT line_id, title, pos, link, page FROM formed LEFT JOIN forms USING (form)"""
+
+SEARCH_INDEX_SQL = f"""{_corpus_rounds(10)},
+latest AS (SELECT title, arg_max(line_id, (loaded_at, line_id)) AS line_id FROM graph GROUP BY title),
+texts AS (
+  SELECT title, title AS text FROM latest
+  UNION ALL
+  SELECT l.title, substr(b.block, strpos(b.block, '>') + 1)
+  FROM latest l JOIN wiki_lines w USING (line_id),
+       unnest(regexp_extract_all(w.value, '<text({_CH}*?)</text>', 1)) AS b(block)
+  WHERE strpos(b.block, '>') > 0
+),
+words AS (
+  SELECT title, unnest(regexp_extract_all(lower(nfc_normalize(text)), '[\\p{{L}}\\p{{M}}\\p{{N}}]+')) AS word FROM texts
+)
+SELECT w.word, w.title, count(*)::BIGINT AS occurrences, any_value(r.rank) AS rank
+FROM words w LEFT JOIN r10 r USING (title) GROUP BY w.word, w.title"""

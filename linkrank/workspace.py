@@ -99,3 +99,12 @@ def set_aside(rejected: DataFrame, path: str) -> int:
     number = rejected.sparkSession.read.schema(rejected.schema).parquet(path).count()
     logging.getLogger(__name__).info("%d rows set aside in %s", number, path)
     return number
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new parquet table at ``path`` and read it back.
+
+    Unlike a checkpoint the table can be read column by column, and it stays.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
