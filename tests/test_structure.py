@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from linkrank.operators import history, regions, scores
+from linkrank.operators import history, regions, related, scores
 from linkrank.operators.upsert import merge_graph_records
 
 
@@ -57,6 +57,24 @@ def test_regions_of_a_long_chain(spark):
     assert sorted(tuple(r) for r in got) == plain_regions(graph)
 
 
+@pytest.mark.parametrize("few", [1, 3, 64])
+def test_related_pages_equal_a_full_comparison(spark, monkeypatch, few):
+    monkeypatch.setattr(related, "FEW_SETS", few)
+    rnd = random.Random(few)
+    graph = random_graph(rnd, 50, 6.0)
+    # Two pages that link to nearly everything, and pages that only they link to.
+    graph |= {f"Q{i:02d}": ["P00"] for i in range(15)}
+    everything = list(graph)
+    graph |= {"List one": everything, "List two": everything[3:] + ["List two", "P01"]}
+    sources = {p: {q for q, links in graph.items() if p in links} for p in graph}
+    expected = []
+    for p, own in sources.items():
+        alike = [(-len(own & s) / len(own | s), q) for q, s in sources.items() if q != p and len(own & s) >= 2]
+        expected += [(p, place, q, -s) for place, (s, q) in enumerate(sorted(alike)[:4], 1)]
+    got = related.related_pages(kept_frame(spark, graph), k=4).collect()
+    assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
 def test_history_gives_the_graph_of_any_time(spark):
     rnd, start = random.Random(4), dt.datetime(2026, 3, 1)
     rows = []
