@@ -2,21 +2,11 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.workspace import reliable_checkpoint
-
-# Executors run this module's Python helpers; ship them by value so workers do
-# not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # HyperLogLog++ relative standard deviation; 1% keeps the estimate within 3%
 # of the truth with probability above 99%.
 DISTINCT_RSD = 0.01
@@ -35,55 +25,23 @@ def approx_distinct(values: DataFrame, column: str) -> DataFrame:
     )
 
 
-def frequent_items_partition(
-    batches: Iterator[pd.DataFrame], counters: int
-) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one task's values, at most ``counters`` entries.
-
-    Each Arrow batch is counted exactly and merged into the running summary;
-    whenever it grows past ``counters`` entries, the (counters+1)-th largest
-    count is subtracted from all and non-positive entries leave. Every kept
-    count underestimates its true count by at most m / (counters + 1), m being
-    the task's number of values. The task's m is emitted under a null target.
-    """
-    summary = pd.Series(dtype="int64")
-    seen = 0
-    for batch in batches:
-        values = batch["target"]
-        seen += len(values)
-        summary = summary.add(values.value_counts(), fill_value=0).astype("int64")
-        if len(summary) > counters:
-            cut = np.partition(summary.to_numpy(), len(summary) - counters - 1)[
-                len(summary) - counters - 1
-            ]
-            summary = summary - cut
-            summary = summary[summary > 0]
-    out = pd.DataFrame({"target": summary.index.astype(object), "n": summary.to_numpy(dtype="int64")})
-    total = pd.DataFrame({"target": [None], "n": [seen]})
-    yield pd.concat([out, total], ignore_index=True)
-
-
 def approx_heavy_targets(
     targets: DataFrame,
     report_share: float = 0.00075,
-    error_share: float = 0.00005,
+    error_share: float = 0.0001,
 ) -> DataFrame:
     """``target, occurrences`` for values drawing about ``report_share`` of all rows or more.
 
-    One pass: every task keeps a Misra-Gries summary sized so its error is at
-    most ``error_share`` of its rows; the summaries (bounded by the counter
-    count per task) are summed per target, which keeps the overall error below
-    ``error_share * m``. Reported counts are the summed lower bounds plus half
-    that error, so each is within ``error_share * m`` of the truth.
+    Spark's frequent-items sketch tracks a fixed number of values; its estimates are off by
+    at most 3.5 rows in that number, which is set so that they stay within ``error_share``
+    of all rows.
     """
-    counters = int(np.ceil(1.0 / error_share))
-    summaries = targets.select("target").mapInPandas(
-        lambda it: frequent_items_partition(it, counters), "target string, n bigint"
+    tracked = math.ceil(3.5 / error_share)
+    most = math.ceil(1 / (report_share - error_share))
+    sketch = F.expr(f"approx_top_k(target, {most}, {tracked})")
+    found = targets.filter("target IS NOT NULL").agg(sketch.alias("top"), F.count("target").alias("total"))
+    return (
+        found.select("total", F.explode("top").alias("t"))
+        .filter(F.col("t.count") >= F.lit(report_share) * F.col("total"))
+        .select(F.col("t.item").alias("target"), F.col("t.count").alias("occurrences"))
     )
-    # Stored, because the total and the counts both read it: a bounded number per task.
-    merged = reliable_checkpoint(summaries.groupBy("target").agg(F.sum("n").alias("n")))
-    total = merged.filter(F.col("target").isNull()).select("n").scalar()
-    estimate = F.col("n") + F.lit(error_share / 2.0) * total
-    return merged.filter(
-        F.col("target").isNotNull() & (estimate >= F.lit(report_share) * total)
-    ).select("target", F.round(estimate).cast("bigint").alias("occurrences"))

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.text import out_degree
 from linkrank.operators.graph import (
     damped,
+    distribute_rank,
     drop_dangling,
     kept_edges,
     sum_inbound,
@@ -68,54 +69,25 @@ class RankGraph:
         self.seed: float | None = None
         self.damping = float(damping)
         partitions = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Round 1's shares and the kept lists are both keyed by page title, so a
-        # single aggregation over the records and their shares yields both: one
-        # pass over the records, one shuffle, and round 1 needs no join.
-        self.senders = drop_dangling(state.select("title", "rank", "links"))
-        # Each record emits its own list under its title and one share per
-        # non-empty link under the target; the share is fixed per record by a
-        # one-element generator first, so it is not recomputed per link.
-        with_share = self.senders.select(
-            "title",
-            "links",
-            F.inline(
-                F.array(
-                    F.struct(
-                        F.try_divide(F.col("rank"), out_degree("links")).alias("_share")
-                    )
-                )
-            ),
-        )
-        messages = F.concat(
-            F.array(
-                F.struct(
-                    F.col("title").alias("key"),
-                    F.col("links").alias("links"),
-                    F.lit(None).cast("double").alias("share"),
-                )
-            ),
-            F.transform(
-                F.filter("links", lambda x: x != ""),
-                lambda x: F.struct(
-                    x.alias("key"),
-                    F.lit(None).cast("array<string>").alias("links"),
-                    F.col("_share").alias("share"),
-                ),
-            ),
-        )
-        rows = with_share.select(F.inline(messages))
-        first = (
-            rows.groupBy("key")
-            .agg(F.max("links").alias("links"), F.sum("share").alias("inbound"))
-            .filter(F.col("links").isNotNull())
-            .withColumnRenamed("key", "title")
-        )
-        self.kept = first.repartition(partitions, "title").persist(
+        # Records are read twice, for their lists and for round 1's shares. The shares are
+        # plain numbers, so they are summed in hash tables; only lists have to be sorted.
+        self.senders = drop_dangling(state.select("title", "rank", "links")).persist(
             StorageLevel.MEMORY_AND_DISK
         )
+        lists = self.senders.groupBy("title").agg(F.max("links").alias("links"))
+        inbound = sum_inbound(distribute_rank(self.senders)).withColumnRenamed("dst", "title")
+        first = lists.join(inbound, "title", "left")
+        # Sorted once here, both stay in order for the joins of every round.
+        self.kept = (
+            first.repartition(partitions, "title")
+            .sortWithinPartitions("title")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         self.pages = self.kept.select("title")
-        self.edges = kept_edges(self.kept).persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached = [self.kept, self.edges]
+        self.edges = (
+            kept_edges(self.kept).sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        self._cached = [self.senders, self.kept, self.edges]
 
     def __enter__(self) -> RankGraph:
         return self

@@ -450,3 +450,70 @@ words AS (
 )
 SELECT w.word, w.title, count(*)::BIGINT AS occurrences, any_value(r.rank) AS rank
 FROM words w LEFT JOIN r10 r USING (title) GROUP BY w.word, w.title"""
+
+RELATED_PAGES_SQL = f"""WITH {_PARSED}, {_KEPT},
+sources AS (SELECT DISTINCT src, dst AS title FROM kept_occ WHERE dst IN (SELECT title FROM kept)),
+sizes AS (SELECT title, count(*) AS n FROM sources GROUP BY title),
+shared AS (
+  SELECT a.title, b.title AS related, count(*) AS n
+  FROM sources a JOIN sources b ON a.src = b.src AND a.title <> b.title
+  GROUP BY a.title, b.title HAVING count(*) >= 2
+),
+scored AS (
+  SELECT s.title, s.related, s.n::DOUBLE / (x.n + y.n - s.n) AS similarity
+  FROM shared s JOIN sizes x ON x.title = s.title JOIN sizes y ON y.title = s.related
+)
+SELECT title, place::INTEGER AS place, related, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY title ORDER BY similarity DESC, related) AS place FROM scored)
+WHERE place <= 10"""
+
+LINK_HISTORY_SQL = f"""WITH {_PARSED},
+versions AS (
+  SELECT title, loaded_at, arg_max(links, line_id) AS links FROM graph GROUP BY title, loaded_at
+),
+numbered AS (
+  SELECT *, row_number() OVER t AS version, lead(loaded_at) OVER t AS until
+  FROM versions WINDOW t AS (PARTITION BY title ORDER BY loaded_at)
+),
+held AS (
+  SELECT title, version, loaded_at, until, unnest(list_distinct(links)) AS link FROM numbered
+),
+runs AS (
+  SELECT *, version - row_number() OVER (PARTITION BY title, link ORDER BY version) AS run FROM held WHERE link <> ''
+)
+SELECT title, link, min(loaded_at) AS valid_from, arg_max(until, version) AS valid_to
+FROM (SELECT title, link, run, version, loaded_at, coalesce(until, TIMESTAMPTZ 'infinity') AS until FROM runs)
+GROUP BY title, link, run"""
+LINK_HISTORY_SQL = (
+    f"SELECT title, link, valid_from, nullif(valid_to, TIMESTAMPTZ 'infinity') AS valid_to FROM ({LINK_HISTORY_SQL})"
+)
+
+
+def _topic_rounds(topics: tuple[str, ...], iterations: int = 10) -> str:
+    names = ", ".join(f"('{t}')" for t in topics)
+    parts = [
+        f"""
+topics AS (SELECT * FROM (VALUES {names}) AS t(topic)),
+own AS (
+  SELECT DISTINCT t.topic, k.src AS title FROM topics t JOIN kept_occ k ON split_part(k.dst, '|', 1) = t.topic
+),
+t0 AS (SELECT topic, title, 1.0::DOUBLE / (SELECT n FROM n) AS rank FROM topics, kept)"""
+    ]
+    for k in range(1, iterations + 1):
+        parts.append(
+            f"""
+t{k} AS (
+  SELECT p.topic, p.title, 0.85::DOUBLE * coalesce(s.got, 0.0)
+         + CASE WHEN o.title IS NULL THEN 0.0 ELSE 1.0::DOUBLE - 0.85::DOUBLE END AS rank
+  FROM t0 p LEFT JOIN own o USING (topic, title) LEFT JOIN (
+    SELECT r.topic, e.dst AS title, sum(r.rank / e.out_degree) AS got
+    FROM kept_occ e JOIN t{k - 1} r ON r.title = e.src GROUP BY r.topic, e.dst
+  ) s USING (topic, title)
+)"""
+        )
+    return ",".join(parts)
+
+
+TOPICS = ("Category:People", "Category:Places", "Category:Events", "Category:Works", "Category:Living things")
+
+TOPIC_RANK_SQL = f"WITH {_PARSED}, {_KEPT}, {_topic_rounds(TOPICS)} SELECT topic, title, rank FROM t10"

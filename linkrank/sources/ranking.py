@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.doubles import double_text
 from linkrank.functions.records import ranking_parts
-from linkrank.workspace import ensure_absent
+from linkrank.workspace import ensure_absent, join_files, new_work_dir, remove_own_output
 
 
 def read_ranking(lines: DataFrame, keys: tuple[str, ...] = ("line_id", "run")) -> DataFrame:
@@ -53,20 +53,19 @@ def write_ranking(
 ) -> None:
     """Save a ranking as ordered text of ``title<TAB>rank`` lines.
 
-    ``ranking`` needs ``title``, ``rank`` and an order column. With ``single_file``
-    (the default) one task sorts and writes all lines, spilling to disk as it must;
-    otherwise ranges are sorted in parallel, every range is written by its own task,
-    and the part files read in name order give the ranking, which suits very large
-    rankings. Fails if ``path`` exists.
+    ``ranking`` needs ``title``, ``rank`` and an order column. Ranges of the order are
+    sorted and written in parallel, one task each. With ``single_file`` (the default) the
+    parts are then joined, byte by byte, into one file; otherwise they stay as they are,
+    and in name order they are the ranking. Fails if ``path`` exists.
     """
     spark = ranking.sparkSession
     ensure_absent(spark, path)
-    lines = ranking.select(order_column, ranking_line().alias("line"))
+    parts = new_work_dir(spark, "ranking-parts") if single_file else path
+    lines = ranking.select(order_column, ranking_line().alias("line")).orderBy(order_column)
+    lines.select("line").write.mode("errorifexists").text(parts)
     if single_file:
-        ordered = lines.repartition(1).sortWithinPartitions(order_column)
-    else:
-        ordered = lines.orderBy(order_column)
-    ordered.select("line").write.mode("errorifexists").text(path)
+        join_files(spark, parts, path)
+        remove_own_output(spark, parts)
 
 
 def page_count_line(count: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from linkrank.operators.analysis import link_occurrences
 from linkrank.plans.rank import rank_corpus
 from linkrank.sources.corpus import table_path
 from linkrank.sources.graph_table import merge_into_graph_table, read_graph_table
-from linkrank.streaming.sources import line_stream, read_batches, write_batch
+from linkrank.streaming.sources import committed_batches, line_stream, read_batches, write_batch
 from linkrank.workspace import (
     new_work_dir,
     reliable_checkpoint,
@@ -131,38 +131,73 @@ def stream_inbound_counts(
 # --- lines per hour ----------------------------------------------------------------
 
 
-def run_lines_per_hour(lines: DataFrame, work_dir: str, lateness: str = LATENESS) -> None:
-    """Hourly line counts by landing time; windows stay open for ``lateness``.
+HOURS = "window_start timestamp, lines bigint, non_blank bigint, pages bigint, latest timestamp"
 
-    The watermark trails the latest ``loaded_at`` by ``lateness``: lines that
-    late still count, and an hour's state is dropped only once it has closed.
-    Each batch writes the hours it changed.
-    """
+
+def _per_hour(lines: DataFrame) -> DataFrame:
+    """Counts per UTC hour of landing time, with the latest landing time in it."""
     title = last_title("value")
-    hourly = (
-        lines.withWatermark("loaded_at", lateness)
-        .groupBy(F.window("loaded_at", "1 hour").alias("w"))
+    return (
+        lines.groupBy(F.window("loaded_at", "1 hour").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_if(is_non_blank("value")).alias("non_blank"),
             F.count_if(F.coalesce(title != "", F.lit(False))).alias("pages"),
+            F.max("loaded_at").alias("latest"),
         )
-        .select(F.col("w.start").alias("window_start"), "lines", "non_blank", "pages")
+        .select(F.col("w.start").alias("window_start"), "lines", "non_blank", "pages", "latest")
     )
-    sink = _for_each_batch(lambda df, i: write_batch(df, f"{work_dir}/changes", i))
-    _run(hourly.writeStream.outputMode("update").foreachBatch(sink), f"{work_dir}/checkpoint")
 
 
-def current_lines_per_hour(spark: SparkSession, work_dir: str) -> DataFrame:
-    changes = read_batches(
-        spark,
-        f"{work_dir}/changes",
-        "window_start timestamp, lines bigint, non_blank bigint, pages bigint",
+def _hours(spark: SparkSession, work_dir: str, before: int | None = None, lateness: str = LATENESS) -> DataFrame:
+    """All hours counted so far (or before a batch), and whether each is ``closed``."""
+    versions = committed_batches(spark, f"{work_dir}/hours")
+    wanted = [v for v in versions if before is None or v < before]
+    if not wanted:
+        return spark.createDataFrame([], HOURS + ", closed boolean")
+    hours = spark.read.schema(HOURS).parquet(versions[max(wanted)])
+    end = F.col("window_start") + F.expr(f"INTERVAL 1 hour + INTERVAL {lateness}")
+    return hours.withColumn("closed", hours.agg(F.max("latest")).scalar() > end)
+
+
+def run_lines_per_hour(lines: DataFrame, work_dir: str, lateness: str = LATENESS) -> None:
+    """Count lines per hour of landing time; emit an hour once it closes, and when corrected.
+
+    An hour closes when a line is seen that landed more than ``lateness`` after its end.
+    The job keeps the counts of all hours itself, one small table per batch, so a line
+    that comes after its hour has closed still counts: the hour is emitted again.
+    """
+    spark = lines.sparkSession
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        before = _hours(spark, work_dir, batch_id, lateness)
+        if batch_id not in committed_batches(spark, f"{work_dir}/hours"):
+            both = before.drop("closed").unionByName(_per_hour(batch))
+            sums = [F.sum(c).alias(c) for c in ("lines", "non_blank", "pages")]
+            merged = both.groupBy("window_start").agg(*sums, F.max("latest").alias("latest"))
+            write_batch(merged.coalesce(1), f"{work_dir}/hours", batch_id)
+        known = before.filter("closed").select("window_start", F.col("lines").alias("_emitted"))
+        now = _hours(spark, work_dir, batch_id + 1, lateness).filter("closed").join(known, "window_start", "left")
+        changed = now.filter(F.col("_emitted").isNull() | (F.col("_emitted") != F.col("lines")))
+        write_batch(changed.select("window_start", "lines", "non_blank", "pages"), f"{work_dir}/emitted", batch_id)
+
+    _run(lines.writeStream.foreachBatch(count), f"{work_dir}/checkpoint")
+
+
+def emitted_hours(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Every emission: ``window_start, lines, non_blank, pages, batch_id``; the latest of an hour counts."""
+    return read_batches(
+        spark, f"{work_dir}/emitted", "window_start timestamp, lines bigint, non_blank bigint, pages bigint"
     )
-    latest = changes.groupBy("window_start").agg(
+
+
+def current_lines_per_hour(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The latest emission of every closed hour, and the hours still open as they stand."""
+    latest = emitted_hours(spark, work_dir).groupBy("window_start").agg(
         F.max_by(F.struct("lines", "non_blank", "pages"), "batch_id").alias("_c")
     )
-    return latest.select("window_start", "_c.lines", "_c.non_blank", "_c.pages")
+    still_open = _hours(spark, work_dir).filter("NOT closed").select("window_start", "lines", "non_blank", "pages")
+    return latest.select("window_start", "_c.lines", "_c.non_blank", "_c.pages").unionByName(still_open)
 
 
 def stream_lines_per_hour(
@@ -180,20 +215,20 @@ def stream_lines_per_hour(
 def run_upsert_graph(lines: DataFrame, work_dir: str) -> None:
     """Merge each batch into a stored table keyed by title (latest loaded line wins).
 
-    An older line never replaces a newer one, whatever order the batches land in.
-    Versions of the table that this run wrote and replaced are removed, but for the
-    last one, which may still have readers.
+    An older line never replaces a newer one, whatever order the batches land in. A batch
+    rewrites only the buckets of titles it touches. What this run wrote of a bucket and
+    replaced is removed, but for the last one, which may still have readers.
     """
     spark = lines.sparkSession
     records = extract.build_link_graph(lines, keys=("line_id", "loaded_at"))
-    written: list[str] = []
+    written: dict[str, list[str]] = {}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        version = merge_into_graph_table(batch, f"{work_dir}/table", batch_id)
-        if version:
-            written.append(version)
-        while len(written) > 2:
-            remove_own_output(spark, written.pop(0))
+        for bucket, path in merge_into_graph_table(batch, f"{work_dir}/table", batch_id).items():
+            own = written.setdefault(bucket, [])
+            own.append(path)
+            while len(own) > 2:
+                remove_own_output(spark, own.pop(0))
 
     _run(records.writeStream.foreachBatch(merge), f"{work_dir}/checkpoint")
 

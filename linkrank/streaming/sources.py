@@ -10,6 +10,7 @@ exactly one committed attempt per batch id.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +44,13 @@ def line_stream(
     return reader.parquet(path)
 
 
-def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> str:
-    """Write one micro-batch's rows to a fresh attempt folder; returns the folder."""
+def write_batch(df: DataFrame, out_dir: str, batch_id: int, by: Sequence[str] = ()) -> str:
+    """Write one micro-batch's rows to a fresh attempt folder; returns the folder.
+
+    ``by`` names columns whose values get a folder each.
+    """
     path = f"{out_dir}/batch={batch_id:010d}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*by).parquet(path)
     return path
 
 

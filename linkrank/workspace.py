@@ -65,6 +65,30 @@ def remove_own_output(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def join_files(spark: SparkSession, parts_dir: str, path: str) -> None:
+    """Join the part files of a text folder, in name order, into one file in a new folder.
+
+    Bytes are copied as they are, one buffer at a time. The folder is complete once its
+    ``_SUCCESS`` marker exists, like any folder that Spark writes.
+    """
+    ensure_absent(spark, path)
+    fs, parts = _fs_path(spark, parts_dir)
+    out_fs, target = _fs_path(spark, f"{path.rstrip('/')}/part-00000.txt")
+    jvm = spark.sparkContext._jvm
+    names = sorted(s.getPath().getName() for s in fs.listStatus(parts) if s.getPath().getName().startswith("part-"))
+    out = out_fs.create(target, False)
+    try:
+        for name in names:
+            part = fs.open(jvm.org.apache.hadoop.fs.Path(parts, name))
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, out, 1 << 20, False)
+            finally:
+                part.close()
+    finally:
+        out.close()
+    out_fs.create(_fs_path(spark, f"{path.rstrip('/')}/_SUCCESS")[1], False).close()
+
+
 def write_is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its _SUCCESS marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -11,25 +11,20 @@ from linkrank.operators import extract
 from linkrank.operators.analysis import link_occurrences
 from linkrank.operators.upsert import merge_graph_records
 from linkrank.plans.rank import rank_corpus
-from linkrank.sources.graph_table import merge_into_graph_table, read_graph_table
+from linkrank.sources.graph_table import BUCKETS, merge_into_graph_table, read_graph_table
 from linkrank.streaming import jobs
 from linkrank.streaming.sources import line_stream
 
 
 @pytest.fixture(scope="module")
 def landing(spark, data_root):
-    """The small corpus split into five files in line order; two land first, three later."""
+    """The small corpus split into five files in no order; two land first, three later."""
     import tempfile
 
     root = tempfile.mkdtemp(prefix="linkrank-landing-")
     lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "wiki_lines.parquet"))
-    # Files land in the order of their lines' landing times: the small dump
-    # stamped at the start of the month first, then the rest in line order,
-    # which keeps the few late lines within a day of their neighbours.
-    from pyspark.sql import Window
-
-    landing_order = Window.orderBy(F.col("dump") != "corpus-hot.txt", "line_id")
-    parts = lines.withColumn("_part", F.ntile(5).over(landing_order) - 1)
+    # Every file holds lines of all days, so each later one has lines for closed hours.
+    parts = lines.withColumn("_part", F.pmod(F.xxhash64("line_id"), F.lit(5)))
     for k in range(5):
         parts.filter(F.col("_part") == k).drop("_part").coalesce(1).write.parquet(
             os.path.join(root, "staged", f"part{k}")
@@ -120,10 +115,45 @@ def test_stored_table_keeps_the_latest_record_of_each_title(spark, scratch_dir):
     found = read_graph_table(spark, folder).orderBy("title").collect()
     assert [tuple(r)[:3] for r in found] == expected
     # A version that exists stays as it is.
-    assert merge_into_graph_table(record("A", "again", 10, 9), folder, version=3) is None
+    assert merge_into_graph_table(record("A", "again", 10, 9), folder, version=3) == {}
     assert sorted(read_graph_table(spark, folder).collect()) == sorted(found)
 
 
+def test_merges_rewrite_only_the_buckets_they_touch(spark, scratch_dir):
+    many = spark.range(500).selectExpr(
+        "concat('T', id) title", "array('x') links", "id line_id", "timestamp'2026-03-01' loaded_at"
+    )
+    folder = os.path.join(scratch_dir, "table")
+    assert len(merge_into_graph_table(many, folder)) == BUCKETS
+    one = many.filter("title = 'T7'").withColumn("line_id", F.lit(900).cast("bigint"))
+    assert len(merge_into_graph_table(one, folder)) == 1
+    table = read_graph_table(spark, folder)
+    assert table.count() == 500 and table.filter("line_id = 900").first().title == "T7"
+
+
+def _hour_lines(spark, hours):
+    """Made-up lines, each landing in an hour counted from the first of March."""
+    rows = [(i, f"<title>T{i}</title>" if i % 2 else " ", h) for i, h in enumerate(hours)]
+    return spark.createDataFrame(rows, "line_id bigint, value string, h int").selectExpr(
+        "line_id", "value", "timestamp'2026-03-01 00:30:00' + make_interval(0, 0, 0, 0, h) loaded_at"
+    )
+
+
+def test_hours_are_emitted_once_closed_and_again_when_corrected(spark, scratch_dir):
+    incoming, work_dir = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "hours")
+    emitted = []
+    # Hour 0 closes with the line of hour 26; then two more of its lines arrive.
+    for batch in ([0, 0, 20], [26], [0, 27, 0], [28]):
+        _hour_lines(spark, batch).coalesce(1).write.mode("append").parquet(incoming)
+        jobs.run_lines_per_hour(line_stream(spark, incoming), work_dir)
+        rows = jobs.emitted_hours(spark, work_dir).orderBy("batch_id").collect()
+        emitted.append([(r.window_start.hour, r.lines) for r in rows])
+    assert emitted == [[], [(0, 2)], [(0, 2), (0, 4)], [(0, 2), (0, 4)]]
+    current = jobs.current_lines_per_hour(spark, work_dir).orderBy("window_start").collect()
+    assert [r.lines for r in current] == [4, 1, 1, 1, 1]
+    assert [r.pages for r in current] == [1, 0, 0, 1, 0]
+
+
 def test_top_pages_are_ranked_anew_after_each_batch(spark, data_root, scratch_dir):
     lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "wiki_lines.parquet"))
     incoming, work_dir = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "rerank")
