@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.common import BLANKS, let, lower_ascii, read_table, text_of
+from linkrank.llm.common import BLANKS, let, lower_ascii, read_table, saved, text_of
+from linkrank.operators.skew import join_facts
 
 
 def _keyed_lines(documents: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
@@ -34,7 +35,7 @@ def _keyed_lines(documents: DataFrame, id_col: str, text_col: str, min_chars: in
 
 
 def repeated_keys(lines: DataFrame, min_documents: int) -> DataFrame:
-    """Keys found in at least ``min_documents`` documents: ``h1, h2, first_id``.
+    """Keys found in at least ``min_documents`` documents: ``h1, h2, documents, first_id``.
 
     Documents are counted in two grouping steps, so a line found in a large share
     of all documents is combined in every task before it meets.
@@ -45,7 +46,6 @@ def repeated_keys(lines: DataFrame, min_documents: int) -> DataFrame:
         .groupBy("h1", "h2")
         .agg(F.count("one").alias("documents"), F.min("id").alias("first_id"))
         .filter(F.col("documents") >= min_documents)
-        .drop("documents")
     )
 
 
@@ -82,9 +82,11 @@ def drop_repeated_lines(
     that comes after all others. An empty table gives an empty result.
     """
     lines = _keyed_lines(documents, id_col, text_col, min_chars)
+    keys = saved(repeated_keys(lines, min_documents), "repeated-lines")
+    # A line that most documents hold is looked up everywhere, not in one task.
     dropped = (
-        lines.join(repeated_keys(lines, min_documents), ["h1", "h2"])
-        .filter(~F.col("id").eqNullSafe(F.col("first_id")))
+        join_facts(lines, keys, ["h1", "h2"], "documents", ["id", "pos"])
+        .filter(F.col("fact").isNotNull() & ~F.col("id").eqNullSafe(F.col("fact.first_id")))
         .groupBy("id", "version")
         .agg(F.collect_set("pos").alias("dropped"))
     )

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.common import join_facts, saved, text_of
+from linkrank.llm.common import saved, text_of
+from linkrank.operators.skew import join_facts
 
 #: A container with more different sequences than this bursts.
 CONTAINER_SEQUENCES = 4096
