@@ -6,27 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.common import saved
+from linkrank.operators.skew import join_facts
 
 
 def _towards_lowest(links: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at its smallest one (``high, low`` rows)."""
     both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    lowest = both.groupBy("high").agg(F.min("low").alias("lowest"))
+    lowest = both.groupBy("high").agg(F.min("low").alias("lowest"), F.count(F.lit(1)).alias("links"))
     return (
-        both.join(lowest, "high")
-        .filter("low > high")
-        .select(F.col("low").alias("high"), F.least("high", "lowest").alias("low"))
+        join_facts(both.filter("low > high"), lowest, ["high"], "links", ["low"])
+        .select(F.col("low").alias("high"), F.least("high", "fact.lowest").alias("low"))
         .distinct()
     )
 
 
 def _gather_lower(links: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours at the smallest of them."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    others = links.join(lowest, "high").filter("low > lowest")
+    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"), F.count(F.lit(1)).alias("links"))
+    others = join_facts(links, lowest, ["high"], "links", ["low"]).filter("low > fact.lowest")
     return (
-        others.select(F.col("low").alias("high"), F.col("lowest").alias("low"))
-        .unionByName(lowest.withColumnRenamed("lowest", "low"))
+        others.select(F.col("low").alias("high"), F.col("fact.lowest").alias("low"))
+        .unionByName(lowest.select("high", F.col("lowest").alias("low")))
         .distinct()
     )
 
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of node numbers, in either order, without nulls;
     repeated links and links of a node to itself are allowed. Every round writes its
     links to shared storage, and their number never grows, so a hub with a large
-    share of all links stays one row per neighbour. Rounds grow with the logarithm
+    share of all links stays one row per neighbour, spread over all tasks. Rounds grow with the logarithm
     of the longest path.
     """
     a, b = (F.col(c) for c in links.columns)

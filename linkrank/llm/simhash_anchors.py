@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.common import read_table, saved, text_of
 from linkrank.llm.components import connected_components
+from linkrank.operators.skew import join_facts
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -233,7 +234,10 @@ def near_duplicate_groups(
     numbers its rows.
     """
     first = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("row").alias("row"))
-    prints = saved(marked.groupBy("fingerprint").agg(F.min(first).alias("first")), "fingerprints")
+    prints = saved(
+        marked.groupBy("fingerprint").agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("documents")),
+        "fingerprints",
+    )
     components = connected_components(
         near_links(prints.select("fingerprint"), max_bits, blocks_together)
     ).withColumnRenamed("node", "fingerprint")
@@ -243,12 +247,17 @@ def near_duplicate_groups(
         ),
         "fingerprint-groups",
     )
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    groups = rooted.select("fingerprint", "root").join(firsts, "root").drop("root")
-    return marked.join(groups, "fingerprint").select(
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("fingerprints"))
+    # Both joins may meet a group that holds a large share of all rows.
+    groups = saved(
+        join_facts(rooted.select("fingerprint", "documents", "root"), firsts, ["root"], "fingerprints", ["fingerprint"])
+        .select("fingerprint", "documents", "fact.first"),
+        "fingerprint-firsts",
+    )
+    return join_facts(marked, groups, ["fingerprint"], "documents", ["row"]).select(
         *marked.columns,
-        F.col("first.id").alias("component_id"),
-        (F.col("row") == F.col("first.row")).alias("stays"),
+        F.col("fact.first.id").alias("component_id"),
+        (F.col("row") == F.col("fact.first.row")).alias("stays"),
     )
 
 

@@ -22,59 +22,82 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SEED = 17
 
-#: Words of budget that the knapsack table covers at least, and how many of the longest
-#: documents it has room for; what is above is filled from counts in proportion first.
-KNAPSACK_WORDS, KNAPSACK_DOCUMENTS = 1 << 16, 8
+#: Half the sums that the knapsack table tells apart, and how many of the longest documents
+#: it has room for; what is above is filled from counts in proportion first.
+KNAPSACK_SUMS, KNAPSACK_DOCUMENTS = 1 << 16, 8
 #: Hash ranges per length: bounds what one task ranks to find a length's cutoff.
 HASH_BUCKETS = 4096
 
 
+def _take_in_turn(sizes: np.ndarray, free: np.ndarray, words: int, order: np.ndarray) -> np.ndarray:
+    """Of each size in turn, as many documents as fit ``words``."""
+    more = np.zeros_like(free)
+    for i in order:
+        more[i] = min(free[i], max(0, words) // sizes[i])
+        words -= more[i] * sizes[i]
+    return more
+
+
+def _subset_sums(sizes: np.ndarray, free: np.ndarray, most: int, unit: int):
+    """Sums up to ``most`` that documents can have, and a function giving a sum's documents.
+
+    One sum is kept per ``unit`` words, the first found; with unit 1 that is every sum.
+    """
+    held = np.full(most // unit + 1, -1, np.int64)
+    held[0] = 0
+    by = np.full(len(held), -1, np.int32)
+    lots: list[tuple[int, int]] = []
+    for i in np.argsort(-sizes.astype(np.int64), kind="stable"):
+        left, lot = int(free[i]), 1
+        while left > 0 and lot * sizes[i] <= most and held[-1] != most and (unit == 1 or held.min() < 0):
+            lot = min(lot, left)
+            sums = held[held >= 0] + int(lot * sizes[i])
+            sums = sums[sums <= most]
+            sums = sums[held[sums // unit] < 0]
+            held[sums // unit] = sums
+            # Of several sums in one place the last one stays; all of them are new.
+            by[sums // unit] = len(lots)
+            lots.append((i, lot))
+            left, lot = left - lot, lot * 2
+
+    def documents(total: int) -> np.ndarray:
+        chosen = np.zeros_like(free)
+        while total:
+            i, lot = lots[by[total // unit]]
+            chosen[i] += lot
+            total -= int(lot * sizes[i])
+        return chosen
+
+    return held[held >= 0], documents
+
+
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each size to take so that their words come to ``budget``.
 
     An equal share of every size comes first, then whole documents from the longest
-    down until the rest fits the knapsack table, then subset sums over the documents
-    left. The table grows with the longest document, so that a long one can still take
-    the place of many short ones. The result never exceeds ``budget`` and reaches it
-    if the documents left to the table can.
+    down until there is room for a few more of them. Subset sums fill that room, so that
+    a long document can take the place of many short ones. If the room is larger than the
+    table, the table keeps one sum of each range, and short documents held back complete
+    them. The result never exceeds ``budget``. It is the greatest sum of the documents
+    left if the table holds every sum, and comes near it otherwise. The table has a
+    fixed size, however long a document is.
     """
     sizes, counts = sizes.astype(object), counts.astype(object)
     total = sum(sizes * counts)
     if budget >= total:
         return counts.astype(np.int64)
-    # Kept back for the knapsack: room for several documents of any length.
-    longest = max(sizes)
-    spare = KNAPSACK_DOCUMENTS * longest
-    take = counts * max(0, budget - spare) // total
+    shortest_first = np.argsort(sizes.astype(np.int64), kind="stable")
+    room = KNAPSACK_DOCUMENTS * max(sizes)
+    take = counts * max(0, budget - room) // total
+    take += _take_in_turn(sizes, counts - take, budget - sum(sizes * take) - room, shortest_first[::-1])
     left = budget - sum(sizes * take)
-    order = np.argsort(-sizes.astype(np.int64), kind="stable")
-    for i in order:
-        if left <= max(KNAPSACK_WORDS, spare + longest):
-            break
-        more = min(counts[i] - take[i], (left - spare) // sizes[i])
-        take[i] += more
-        left -= more * sizes[i]
-    # reached[w]: some subset has w words; by[w]: the item that first made it.
-    reached = np.zeros(left + 1, bool)
-    reached[0] = True
-    by = np.full(left + 1, -1, np.int32)
-    items: list[tuple[int, int]] = []
-    for i in order:
-        free, lot = counts[i] - take[i], 1
-        while free > 0 and lot * sizes[i] <= left and not reached[left]:
-            lot = min(lot, free)
-            words = lot * sizes[i]
-            new = reached[: left + 1 - words] & ~reached[words:]
-            by[words:][new] = len(items)
-            reached[words:] |= new
-            items.append((i, lot))
-            free, lot = free - lot, lot * 2
-    at = int(np.flatnonzero(reached)[-1])
-    while at:
-        i, lot = items[by[at]]
-        take[i] += lot
-        at -= lot * sizes[i]
-    return take.astype(np.int64)
+    unit = left // (2 * KNAPSACK_SUMS) + 1
+    held_back = _take_in_turn(sizes, counts - take, KNAPSACK_SUMS if unit > 1 else 0, shortest_first)
+    sums, documents = _subset_sums(sizes, counts - take - held_back, left, unit)
+    small_sums, small_documents = _subset_sums(sizes, held_back, KNAPSACK_SUMS, 1)
+    rest = small_sums[np.searchsorted(small_sums, left - sums, side="right") - 1]
+    best = int(np.argmax(sums + rest))
+    return (take + documents(int(sums[best])) + small_documents(int(rest[best]))).astype(np.int64)
 
 
 def _fit_source(lengths: pd.DataFrame) -> pd.DataFrame:

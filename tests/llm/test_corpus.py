@@ -59,7 +59,7 @@ def test_budget_is_met_exactly_if_lengths_allow():
         best = max(
             w for w in (3 * a + 5 * b + 700 * c for a in range(11) for b in range(11) for c in range(5)) if w <= budget
         )
-        assert (take >= 0).all() and (take <= counts).all() and best - (sizes * take).sum() <= 2
+        assert (take >= 0).all() and (take <= counts).all() and best == (sizes * take).sum()
 
 
 @pytest.mark.parametrize(
@@ -71,6 +71,25 @@ def test_long_documents_take_the_place_of_short_ones(sizes, counts, budget):
     assert (take >= 0).all() and (take <= counts).all() and (take * sizes).sum() == budget
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_budget_is_met_with_documents_of_any_length(seed):
+    rng = np.random.default_rng(seed)
+    sizes = np.unique((10 ** rng.uniform(0, 7.3, 300)).astype(np.int64))
+    counts = rng.integers(1, 50, len(sizes))
+    sizes, counts = np.append(sizes, [1, 20_000_000]), np.append(counts, [100, 1])
+    budget = int((sizes * counts).sum() * rng.uniform(0.01, 0.99))
+    begin = time.monotonic()
+    take = source_mix.fit_budget(sizes, counts, budget)
+    assert time.monotonic() - begin < 10
+    assert (take >= 0).all() and (take <= counts).all() and (take * sizes).sum() == budget
+
+
+def test_budget_is_nearly_met_by_long_documents_alone():
+    sizes, counts = np.array([3_000_017, 5_000_011, 20_000_003]), np.array([40, 30, 2])
+    take = source_mix.fit_budget(sizes, counts, 150_000_000)
+    assert (take <= counts).all() and 0 <= 150_000_000 - (take * sizes).sum() < 3_000_017
+
+
 def test_sources_come_near_their_targets(spark):
     rng = random.Random(3)
     # One source is far larger, one tiny, one null, one has no words.
