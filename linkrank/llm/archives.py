@@ -1,9 +1,10 @@
 """Web archives packed as ZIP files: write page records, read them by range.
 
-An archive is a ZIP file of stored members: ``archive/data.warc.gz`` holds the
-records, each its own gzip member, and ``indexes/index.cdx`` says where each record
-lies. The reader parses the central directory (with its ZIP64 fields), locates the
-stored members, and reads single records by their byte range; nothing is extracted.
+An archive is a ZIP file of stored members: those under ``archive/`` hold records, each
+its own gzip member, and those under ``indexes/`` say where each record lies. The
+reader parses the central directory (with its ZIP64 fields), locates the stored
+members, and reads single records by their byte range; nothing is extracted. It also
+reads archives that other tools wrote, with several members of either kind or no index.
 Files are reached through ``pyarrow.fs``, so an archive folder may be on any shared
 store it knows.
 """
@@ -18,6 +19,7 @@ import json
 import struct
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.common import read_table, saved, text_of
+from linkrank.operators.skew import join_facts
 from linkrank.workspace import new_work_dir
 
 DATA_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdx"
@@ -34,6 +37,8 @@ DATA_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdx"
 #: An archive is closed once its records take this many bytes; it is also what one
 #: task holds in memory while writing.
 ARCHIVE_BYTES = 32 << 20
+#: Payload bytes after which the reader hands its records on.
+READ_BYTES = 8 << 20
 #: Fixed date of all records, so that equal input gives equal archives.
 RECORD_DATE = "2000-01-01T00:00:00Z"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -49,6 +54,19 @@ class Member(NamedTuple):
     size: int
 
 
+def store_of(address: str) -> tuple[pafs.FileSystem, str]:
+    """The store and the path in it of a file or folder as Spark names it."""
+    return pafs.FileSystem.from_uri(store_address(address))
+
+
+def store_address(address: str) -> str:
+    """The address by which ``pyarrow`` knows what Spark calls ``address``."""
+    scheme, found, rest = address.partition("://")
+    if not found:
+        return "file://" + address.removeprefix("file:")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}"
+
+
 def record_id(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
@@ -73,15 +91,21 @@ def warc_record(page_id: int | None, url: str, payload: bytes, digest: str, leng
 
 
 def parse_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
-    """WARC header, HTTP header and payload of one record."""
+    """WARC header, HTTP header and payload of one record.
+
+    Records that hold no HTTP message have no HTTP header; their payload is the whole block.
+    """
 
     def fields(part: bytes) -> dict[str, str]:
         lines = part.decode("utf-8", "replace").split("\r\n")[1:]
-        return {k.lower(): v for k, _, v in (line.partition(": ") for line in lines)}
+        return {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
 
     head, _, rest = data.partition(b"\r\n\r\n")
     warc = fields(head)
-    http, _, payload = rest[: int(warc["content-length"])].partition(b"\r\n\r\n")
+    block = rest[: int(warc["content-length"])]
+    if not warc.get("content-type", "").startswith("application/http"):
+        return warc, {}, block
+    http, _, payload = block.partition(b"\r\n\r\n")
     return warc, fields(http), payload
 
 
@@ -141,7 +165,11 @@ def _archive(records: list[tuple[int | None, bytes]]) -> bytes:
     """A ZIP file with the records and their index."""
     index, at = [], 0
     for page_id, record in records:
-        index.append(json.dumps({"page_id": page_id, "offset": at, "length": len(record)}))
+        index.append(
+            json.dumps(
+                {"page_id": page_id, "filename": DATA_MEMBER.split("/")[1], "offset": at, "length": len(record)}
+            )
+        )
         at += len(record)
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as z:
@@ -152,7 +180,7 @@ def _archive(records: list[tuple[int | None, bytes]]) -> bytes:
 
 def _writer(folder: str, archive_bytes: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = pafs.FileSystem.from_uri(folder)
+        store, root = store_of(folder)
         records: list[tuple[int | None, bytes]] = []
 
         def close() -> pa.RecordBatch:
@@ -167,7 +195,9 @@ def _writer(folder: str, archive_bytes: int):
 
         size = 0
         for batch in batches:
-            for r in batch.to_pylist():
+            # Row by row: a batch may hold many large payloads.
+            for i in range(batch.num_rows):
+                r = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
                 payload = (r["payload"] or "").encode()
                 record = gzip.compress(
                     warc_record(r["id"], r["url"], payload, r["digest"], r["length"], r["first"], r["revisit"]),
@@ -200,9 +230,10 @@ def write_archives(
     the smallest id is a response and the others are revisits of it. Rows that repeat
     the smallest id are responses too, as are equal pages of which none has an id. Null
     payloads are empty. The returned table lists the archives to read; files of failed
-    attempts are not in it. ``folder`` must be reachable from all workers.
+    attempts are not in it. ``folder`` must be reachable from all workers. An empty table
+    gives no archives.
     """
-    store, root = pafs.FileSystem.from_uri(folder)
+    store, root = store_of(folder)
     store.create_dir(root, recursive=True)
     payload = text_of(payload_col)
     rows = pages.select(
@@ -217,11 +248,11 @@ def write_archives(
         .groupBy("sha1")
         .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
         .filter("n > 1 AND first IS NOT NULL")
-        .select("sha1", "first")
     )
     revisit = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     to_write = (
-        rows.join(firsts, "sha1", "left")
+        join_facts(rows, firsts, ["sha1"], "n", ["id", "url"])
+        .withColumn("first", F.col("fact.first"))
         .withColumn("revisit", revisit)
         .select(
             "id",
@@ -250,19 +281,59 @@ def base32_digest(sha1_hex: str):
     return F.concat(*parts)
 
 
+def _scan_records(file: BinaryIO, member: Member) -> Iterator[tuple[int, int]]:
+    """Offset and length of each gzip member of a file of records without an index."""
+    start, at, part = 0, 0, zlib.decompressobj(31)
+    while at < member.size:
+        data = _read_range(file, member.start + at, min(1 << 20, member.size - at))
+        at += len(data)
+        while data:
+            part.decompress(data)
+            data = part.unused_data
+            if part.eof:
+                yield start, at - len(data) - start
+                start, part = at - len(data), zlib.decompressobj(31)
+
+
+def record_places(file: BinaryIO, size: int) -> list[tuple[int, int]]:
+    """Where every record of an archive lies in its file: start and length.
+
+    Lines of an index end in a JSON object with ``filename``, ``offset`` and ``length``;
+    what precedes it is for lookups by url. A file of records that no index names is
+    scanned. Raises ``ValueError`` if an index names a file that the archive lacks.
+    """
+    members = stored_members(file, size)
+    data = {m.name.removeprefix("archive/"): m for m in members if m.name.startswith("archive/") and m.size}
+    places: dict[str, set[tuple[int, int]]] = {name: set() for name in data}
+    for m in members:
+        if not m.name.startswith("indexes/") or not m.name.removesuffix(".gz").endswith((".cdx", ".cdxj")):
+            continue
+        index = _read_range(file, m.start, m.size)
+        for line in (gzip.decompress(index) if m.name.endswith(".gz") else index).splitlines():
+            _, brace, entry = line.partition(b"{")
+            if brace:
+                entry = json.loads(brace + entry)
+                if entry["filename"] not in data:
+                    raise ValueError(f"{m.name} names {entry['filename']}, which is missing")
+                places[entry["filename"]].add((int(entry["offset"]), int(entry["length"])))
+    return [
+        (data[name].start + offset, length)
+        for name in data
+        for offset, length in sorted(places[name]) or _scan_records(file, data[name])
+    ]
+
+
 def _index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for r in batch.to_pylist():
-            store, path = pafs.FileSystem.from_uri(r["archive"])
+            store, path = store_of(r["archive"])
             with store.open_input_file(path) as file:
-                members = {m.name: m for m in stored_members(file, r["bytes"])}
-                data, index = members[DATA_MEMBER], members[INDEX_MEMBER]
-                entries = [json.loads(x) for x in _read_range(file, index.start, index.size).splitlines()]
+                places = record_places(file, r["bytes"])
             yield pa.RecordBatch.from_pydict(
                 {
-                    "archive": [r["archive"]] * len(entries),
-                    "start": [data.start + e["offset"] for e in entries],
-                    "length": [e["length"] for e in entries],
+                    "archive": pa.array([r["archive"]] * len(places), pa.string()),
+                    "start": pa.array([start for start, _ in places], pa.int64()),
+                    "length": pa.array([length for _, length in places], pa.int64()),
                 }
             )
 
@@ -275,51 +346,67 @@ def archive_index(archives: DataFrame) -> DataFrame:
 
 
 def _page_number(urn: str | None) -> int | None:
+    """The page id in a record id of ``write_archives``; null for ids of other tools."""
     number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    return int(number) if number.removeprefix("-").isdecimal() else None
+
+
+def _described(data: bytes, archive: str) -> dict:
+    """A record as a row; raises ``ValueError`` if its payload differs from its digest."""
+    warc, http, payload = parse_record(gzip.decompress(data))
+    kind, _, digest = warc.get("warc-payload-digest", "").partition(":")
+    revisit = warc["warc-type"] == "revisit"
+    if not revisit:
+        own = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        # Digests are of the payload as it was before it was cut up for transfer.
+        if kind == "sha1" and digest != own and "transfer-encoding" not in http:
+            raise ValueError(f"payload of {warc['warc-record-id']} in {archive} differs from its digest")
+        digest = digest if kind == "sha1" else own
+    length = http.get("content-length", "") if revisit else str(len(payload))
+    return {
+        "record_id": warc["warc-record-id"],
+        "id": _page_number(warc["warc-record-id"]),
+        "url": warc.get("warc-target-uri"),
+        "record_type": warc["warc-type"],
+        "refers_to": _page_number(warc.get("warc-refers-to")),
+        "payload_digest": digest,
+        "payload_bytes": int(length) if length.isdecimal() else None,
+        "payload": None if revisit else payload,
+    }
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     opened, file = None, None
+    rows, held = [], 0
     for batch in batches:
-        rows = []
         for r in batch.to_pylist():
             if r["archive"] != opened:
                 if file:
                     file.close()
                 opened = r["archive"]
-                store, path = pafs.FileSystem.from_uri(opened)
+                store, path = store_of(opened)
                 file = store.open_input_file(path)
-            warc, http, payload = parse_record(gzip.decompress(_read_range(file, r["start"], r["length"])))
-            digest = warc["warc-payload-digest"].removeprefix("sha1:")
-            revisit = warc["warc-type"] == "revisit"
-            if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-                raise ValueError(f"payload of {warc['warc-record-id']} in {opened} differs from its digest")
-            rows.append(
-                {
-                    "id": _page_number(warc["warc-record-id"]),
-                    "url": warc["warc-target-uri"],
-                    "record_type": warc["warc-type"],
-                    "refers_to": _page_number(warc.get("warc-refers-to")),
-                    "payload_digest": digest,
-                    "payload_bytes": int(http["content-length"]) if revisit else len(payload),
-                    "payload": None if revisit else payload.decode(),
-                }
-            )
+            rows.append(_described(_read_range(file, r["start"], r["length"]), opened))
+            held += len(rows[-1]["payload"] or b"")
+            if held >= READ_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema=RECORD_SCHEMA)
+                rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema=RECORD_SCHEMA)
+        rows, held = [], 0
     if file:
         file.close()
 
 
 RECORD_SCHEMA = pa.schema(
     [
+        ("record_id", pa.string()),
         ("id", pa.int64()),
         ("url", pa.string()),
         ("record_type", pa.string()),
         ("refers_to", pa.int64()),
         ("payload_digest", pa.string()),
         ("payload_bytes", pa.int64()),
-        ("payload", pa.string()),
+        ("payload", pa.binary()),
     ]
 )
 
@@ -327,22 +414,22 @@ RECORD_SCHEMA = pa.schema(
 def read_archives(archives: DataFrame) -> DataFrame:
     """Every record of the listed archives, read by range and checked by its digest.
 
-    Columns: ``id, url, record_type, refers_to, payload_digest, payload_bytes, payload``;
-    a revisit's payload is null, its size and digest are those of the full payload.
+    ``archives`` has the columns ``archive`` (path) and ``bytes`` (file size). The result
+    has ``record_id, id, url, record_type, refers_to, payload_digest, payload_bytes,
+    payload``; a revisit's payload is null, its size and digest are those of the full
+    payload. ``id`` and ``refers_to`` are page ids, null in archives that other tools
+    wrote. An empty list gives an empty result.
     """
     return archive_index(archives).mapInArrow(
         _records,
-        "id bigint, url string, record_type string, refers_to bigint, payload_digest string, "
-        "payload_bytes bigint, payload string",
+        "record_id string, id bigint, url string, record_type string, refers_to bigint, "
+        "payload_digest string, payload_bytes bigint, payload binary",
     )
 
 
 def archive_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and describe each page's record."""
-    folder = new_work_dir(spark, "archives")
-    if "://" not in folder:
-        folder = "file://" + folder.removeprefix("file:")
-    archives = write_archives(read_table(spark, tables_dir, "pages"), folder)
+    archives = write_archives(read_table(spark, tables_dir, "pages"), new_work_dir(spark, "archives"))
     return read_archives(archives).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
     )

@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.common import lower_ascii, read_table, text_of
+from linkrank.llm.common import lower_ascii, read_table, saved, text_of
+from linkrank.operators.skew import join_facts
 
 #: 64-bit blocks of the filter: half a megabyte, whatever the length of the list. A
 #: longer list lets more urls through to the exact join and changes no result.
@@ -102,7 +103,9 @@ def _possible_rules(host: Column, path: Column, labels: list[int], lengths: list
     )
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, url_col: str = "url", id_col: str = "page_id"
+) -> DataFrame:
     """Every page with its verdict: ``page, host, path, rule, verdict``.
 
     ``page`` is the whole input row. ``rules`` has ``rule_host, rule_path, verdict``; a
@@ -110,6 +113,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> Data
     The longest rule wins, then the one with the longer host; of equal rules with
     different verdicts, ``block`` wins. Urls without a rule get ``allow`` and a null
     rule, as do null urls and urls without ``://``, whose host and path are empty.
+    Repeated rows are judged each on their own; an empty table gives an empty result.
+    Each address is judged once. An address or a rule that very many pages share is
+    spread over all tasks.
     """
     rules = (
         rules.filter("rule_host <> ''")
@@ -134,29 +140,36 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> Data
         blocked_bloom_filter(rules.select(F.xxhash64("rule_host", "rule_path").alias("key")))
     )
 
-    def listed(keys: pd.Series) -> pd.Series:
+    def is_listed(keys: pd.Series) -> pd.Series:
         block, mask = _key_bits(keys.to_numpy())
         return pd.Series((blocks.value[block] & mask) == mask)
 
     possible = _possible_rules(F.col("host"), F.col("path"), sorted(shapes.labels), sorted(shapes.lengths))
-    found = (
-        judged.select("host", "path")
-        .distinct()
-        .select("host", "path", F.explode(possible).alias("r"))
-        .filter(F.pandas_udf(listed, "boolean")(F.xxhash64("r.host", "r.path")))
-        .select("host", "path", F.col("r.host").alias("rule_host"), F.col("r.path").alias("rule_path"))
-        .join(rules, ["rule_host", "rule_path"])
-        .withColumn("rule", F.concat("rule_host", "rule_path"))
-        .groupBy("host", "path")
-        .agg(
-            F.max(
-                F.struct(F.char_length("rule"), F.char_length("rule_host"), "rule", "verdict")
-            ).alias("best")
-        )
-        .select("host", "path", "best.rule", "best.verdict")
+    address, rule_key = ["host", "path"], ["rule_host", "rule_path"]
+    addresses = saved(judged.groupBy(*address).agg(F.count(F.lit(1)).alias("pages")), "addresses")
+    hits = saved(
+        addresses.select(*address, F.explode(possible).alias("r"))
+        .filter(F.pandas_udf(is_listed, "boolean")(F.xxhash64("r.host", "r.path")))
+        .select(*address, F.col("r.host").alias("rule_host"), F.col("r.path").alias("rule_path")),
+        "possible-rules",
+    )
+    used = hits.groupBy(*rule_key).agg(F.count(F.lit(1)).alias("uses")).join(rules, rule_key)
+    rule = F.concat("rule_host", "rule_path")
+    fits = F.struct(
+        F.char_length(rule), F.char_length("rule_host"), rule.alias("rule"), F.col("fact.verdict").alias("verdict")
+    )
+    best = (
+        join_facts(hits, used, rule_key, "uses", address)
+        .filter("fact IS NOT NULL")
+        .groupBy(*address)
+        .agg(F.max(fits).alias("best"))
     )
-    return judged.join(found, ["host", "path"], "left").select(
-        "page", "host", "path", "rule", F.coalesce("verdict", F.lit(NOT_LISTED)).alias("verdict")
+    decided = saved(addresses.join(best, address, "left"), "judged-addresses")
+    return join_facts(judged, decided, address, "pages", [f"page.{id_col}"]).select(
+        "page",
+        *address,
+        F.col("fact.best.rule").alias("rule"),
+        F.coalesce("fact.best.verdict", F.lit(NOT_LISTED)).alias("verdict"),
     )
 
 

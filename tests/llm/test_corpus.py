@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import os
@@ -11,6 +12,7 @@ import time
 import zipfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -52,6 +54,30 @@ def test_urls_get_the_longest_rule(spark):
     assert url_rules.judge_urls(pages, rules.limit(0)).filter("verdict = 'allow'").count() == len(cases)
 
 
+def test_urls_against_every_rule(spark):
+    rng = random.Random(4)
+    hosts = [".".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(40)]
+    paths = ["", "/", "/x", "/x/y", "/xy", "/" + "long" * 5000]
+    rules = sorted({(rng.choice(hosts), rng.choice(paths[:-1])): rng.choice(["allow", "block"]) for _ in range(25)}.items())
+    # Half of all rows share one address, as many have no url at all.
+    urls = [f"http://{rng.choice(hosts)}{rng.choice(paths)}?{i}" for i in range(300)]
+    urls += [f"http://{hosts[0]}/x?{i}" for i in range(300)] + [None] * 300
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+
+    def verdict(url):
+        host, _, path = (url or "://").split("://")[1].split("?")[0].partition("/")
+        path = "/" + path if "/" in (url or "").split("://")[-1] else ""
+        fits = [
+            (len(h + p), len(h), h + p, v) for (h, p), v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)
+        ]
+        return max(fits)[2:] if fits else (None, "allow")
+
+    table = spark.createDataFrame([(h, p, v) for (h, p), v in rules], "rule_host string, rule_path string, verdict string")
+    got = url_rules.judge_urls(pages, table).select("page.page_id", "rule", "verdict").collect()
+    assert in_order(got) == in_order((i, *verdict(u)) for i, u in enumerate(urls))
+    assert url_rules.judge_urls(pages.limit(0), table).count() == 0
+
+
 def test_budget_is_met_exactly_if_lengths_allow():
     sizes, counts = np.array([3, 5, 700]), np.array([10, 10, 4])
     for budget in (0, 1, 3, 8, 41, 707, 2500, 2880, 5000):
@@ -254,6 +280,64 @@ def test_archives_round_trip(spark, scratch_dir):
     assert in_order(got.collect()) == in_order(expected)
 
 
+def test_no_pages_give_no_archives(spark, scratch_dir):
+    pages = spark.createDataFrame([], "page_id bigint, url string, html string")
+    written = archives.write_archives(pages, f"{scratch_dir}/none")
+    assert written.count() == 0 and archives.read_archives(written).count() == 0
+
+
+def test_large_payloads_are_handed_on_in_parts(spark, scratch_dir, monkeypatch):
+    text = "ü" * 3_000_000
+    pages = spark.createDataFrame([(i, "u", f"{i}{text}") for i in range(3)], "page_id bigint, url string, html string")
+    written = archives.write_archives(pages.coalesce(1), f"file:{scratch_dir}/large")
+    (archive,) = written.collect()
+    index = pa.RecordBatch.from_pylist([r.asDict() for r in archives.archive_index(written).collect()])
+    assert archive.records == 3
+    parts = list(archives._records(iter([index])))
+    assert [p.num_rows for p in parts] == [2, 1]
+    assert sorted(x.decode() for p in parts for x in p["payload"].to_pylist()) == [f"{i}{text}" for i in range(3)]
+
+
+def test_archives_of_other_tools_are_read_whole(spark, scratch_dir):
+    def record(kind, number, content_type, block, *more):
+        head = [
+            "WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{number}>", *more,
+            f"Content-Type: {content_type}", f"Content-Length:{len(block)}",
+        ]
+        return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    first = [record("warcinfo", 0, "application/warc-fields", b"software: x"), record("response", 1, "application/http", page + b"\xff")]
+    second = [record("response", 2, "application/http; msgtype=response", page + b"two", "WARC-Target-URI: http://two/")]
+    third = [record("response", n, "application/http", page + bytes([n])) for n in (3, 4)]
+    lines = [
+        f'com,x)/ 2020 {{"url": "u", "filename": "{name}", "offset": "{at}", "length": "{length}"}}'
+        for name, at, length in [("a.warc.gz", 0, len(first[0])), ("a.warc.gz", len(first[0]), len(first[1])), ("b.warc.gz", 0, len(second[0]))]
+    ]
+    path = f"{scratch_dir}/other.wacz"
+    with zipfile.ZipFile(path, "w") as z:
+        for name, records in (("a", first), ("b", second), ("unlisted", third)):
+            z.writestr(f"archive/{name}.warc.gz", b"".join(records))
+        z.writestr("indexes/a.cdx.gz", gzip.compress("\n".join(lines[:2]).encode()))
+        z.writestr("indexes/b.cdxj", lines[2])
+        z.writestr("datapackage.json", "{}")
+    listed = spark.read.format("binaryFile").load(path).select(F.col("path").alias("archive"), F.col("length").alias("bytes"))
+    got = archives.read_archives(listed).select("record_id", "record_type", "url", "payload").collect()
+    assert in_order((r[0], r[1], r[2], bytes(r[3])) for r in got) == [
+        ("<urn:uuid:0>", "warcinfo", None, b"software: x"),
+        ("<urn:uuid:1>", "response", None, b"\xff"),
+        ("<urn:uuid:2>", "response", "http://two/", b"two"),
+        ("<urn:uuid:3>", "response", None, b"\x03"),
+        ("<urn:uuid:4>", "response", None, b"\x04"),
+    ]
+
+
+def test_addresses_of_shared_stores():
+    addresses = ["s3a://bucket/a", "hdfs://host:1/a", "file:/a", "file:///a", "/a"]
+    expected = ["s3://bucket/a", "hdfs://host:1/a", "file:///a", "file:///a", "file:///a"]
+    assert [archives.store_address(a) for a in addresses] == expected
+
+
 def test_members_of_large_archives_are_found():
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as z:
