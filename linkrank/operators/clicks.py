@@ -20,7 +20,7 @@ def clicks_from(pages: DataFrame, start: str) -> DataFrame:
     so there are as many rounds as clicks to the farthest page.
     """
     spark = pages.sparkSession
-    nodes, edges = numbered_links(pages)
+    nodes, edges = numbered_links(pages.orderBy("title"))
     folder = new_work_dir(spark, "clicks")
     reached = nodes.filter(F.col("title") == start).select("node", F.lit(None).cast("bigint").alias("previous"))
     clicks = 0
