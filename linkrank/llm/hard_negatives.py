@@ -10,7 +10,6 @@ high and go down until every anchor's window holds as many rows as are wanted.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,8 @@ LEAST_PERCENT = 80
 #: Components are multiplied by this and rounded down, so that scores are exact.
 SCALE = 256
 SHARD_ROWS, ANCHOR_BLOCK, INDEX_DIMENSIONS = 8_192, 256, 8
+#: So many blocks of anchors at most, about, meet a shard in one task at a time.
+LOT_BLOCKS = 64
 #: How far down a window the threshold lies in each round.
 DEPTHS = (1 / 16, 1 / 4, 1)
 
@@ -142,38 +143,50 @@ def _pack(columns: list[str]):
 
 
 def _searcher(same_label: bool, k: int, percent: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for r in batch.to_pylist():
+    def search(blocks: pa.Table, shard: pa.Table) -> pa.Table:
+        found = {"row": [], "high": [], "id": [], "score": []}
+        for s in shard.to_pylist():
+            rows = np.frombuffer(s["vector"], "<i8").reshape(-1, s["size"]).astype(np.float64)
+            ids, labels = np.frombuffer(s["id"], "<i8"), np.frombuffer(s["label"], "<i8")
+            for at in range(blocks.num_rows):
+                r = blocks.slice(at, 1).to_pylist()[0]
                 column = {c: np.frombuffer(v, "<i8") for c, v in r.items() if isinstance(v, bytes)}
                 queries = column["a_vector"].reshape(-1, r["size"]).astype(np.float64)
-                rows = column["vector"].reshape(-1, r["size"]).astype(np.float64)
-                equal = column["a_label"][:, None] == column["label"][None, :]
-                allowed = (equal == same_label) & (column["a_id"][:, None] != column["id"][None, :])
+                equal = column["a_label"][:, None] == labels[None, :]
+                allowed = (equal == same_label) & (column["a_id"][:, None] != ids[None, :])
                 of = np.repeat(np.arange(len(queries)), column["n_highs"])
                 high = column["highs"]
                 low = -(-percent * high // 100) if not same_label else np.full(len(high), -(1 << 62))
                 window, row, score = fill_windows(
-                    queries, rows, column["id"], allowed, (of, low.astype(float), high.astype(float)), k
-                )
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "row": column["row"][of[window]],
-                        "high": high[window],
-                        "id": column["id"][row],
-                        "score": score.astype(np.int64),
-                    }
+                    queries, rows, ids, allowed, (of, low.astype(float), high.astype(float)), k
                 )
+                found["row"].append(column["row"][of[window]])
+                found["high"].append(high[window])
+                found["id"].append(ids[row])
+                found["score"].append(score.astype(np.int64))
+        return pa.table({c: np.concatenate([np.zeros(0, np.int64), *v]) for c, v in found.items()})
 
     return search
 
 
-def _best(anchors: DataFrame, shards: DataFrame, n_shards: int, same_label: bool, k: int, percent: int) -> DataFrame:
-    """The ``k`` best rows of all shards per anchor and window: ``row, high, place, id, score``."""
+def _best(
+    anchors: DataFrame, shards: DataFrame, n_shards: int, n_lots: int, same_label: bool, k: int, percent: int
+) -> DataFrame:
+    """The ``k`` best rows of all shards per anchor and window: ``row, high, place, id, score``.
+
+    Every block of anchors meets every shard once. They meet in groups of one shard and one
+    lot of blocks, both of bounded size, so nothing is collected for a broadcast.
+    """
     blocks = _pack(["row", "a_id", "a_label", "a_vector", "n_highs", "highs"])(anchors)
-    # Every block of anchors meets every shard once; both have a bounded size.
-    meetings = blocks.drop("part").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-    found = meetings.join(shards, ["size", "part"]).mapInArrow(_searcher(same_label, k, percent), FOUND)
+    keys = ["size", "part", "lot"]
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
+    every_lot = F.explode(F.sequence(F.lit(0), F.lit(n_lots - 1)))
+    asked = blocks.withColumn("lot", F.pmod("part", F.lit(n_lots))).withColumn("part", every_shard)
+    found = (
+        asked.groupBy(*keys)
+        .cogroup(shards.withColumn("lot", every_lot).groupBy(*keys))
+        .applyInArrow(_searcher(same_label, k, percent), FOUND)
+    )
     return top_k_per_group(found, ["row", "high"], k, [F.col("score").desc(), F.col("id")], "place")
 
 
@@ -237,10 +250,11 @@ def mine_hard_negatives(
         "anchors",
     )
     n_asked = asked.count()
+    n_lots = max(1, math.ceil(n_asked / (ANCHOR_BLOCK * LOT_BLOCKS)))
 
     def best(highs: DataFrame, same_label: bool, k: int) -> DataFrame:
         windows = dealt(highs.withColumn("n_highs", F.size("highs")), "row", n_asked, ANCHOR_BLOCK)
-        return _best(windows, shards, n_shards, same_label, k, least_percent)
+        return _best(windows, shards, n_shards, n_lots, same_label, k, least_percent)
 
     everything = asked.withColumn("highs", F.array(F.lit(1 << 62)))
     found = saved(

@@ -52,6 +52,18 @@ def test_negatives_equal_a_full_comparison(spark, monkeypatch, shard_rows):
     assert sorted(tuple(r) for r in got.collect()) == plain_negatives(rows, asked)
 
 
+def test_anchors_meet_shards_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "SHARD_ROWS", 20)
+    monkeypatch.setattr(hard_negatives, "ANCHOR_BLOCK", 5)
+    monkeypatch.setattr(hard_negatives, "LOT_BLOCKS", 2)
+    rows = [(i, [float(i % 11 - 5), float(i % 3), 1.0], i % 2) for i in range(100)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    got = hard_negatives.mine_hard_negatives(table, table)
+    assert sorted(tuple(r) for r in got.collect()) == plain_negatives(rows, set(range(100)))
+    # Each anchor's vector is repeated for every shard: a broadcast of them would grow with the square.
+    assert "FlatMapCoGroupsInArrow" in got._jdf.queryExecution().toString()
+
+
 def test_few_wide_windows_and_empty_tables(spark):
     rows = [(i, [float(i % 7 - 3), 1.0], i % 2) for i in range(30)]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
