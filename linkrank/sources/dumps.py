@@ -50,14 +50,18 @@ def read_dump_pages(spark: SparkSession, path: str) -> DataFrame:
     page = F.concat(F.lit(OPENING), F.substring_index("value", OPENING, -1), F.lit(CLOSING))
     return (
         pieces.filter(F.contains("value", F.lit(OPENING)))
-        .join(cut_off, ["file", "place"], "left_anti")
+        # One row per file at most; without the hint all pages would be shuffled for it.
+        .join(F.broadcast(cut_off), ["file", "place"], "left_anti")
         .select("dump", F.translate(page, "\n\r", "  ").alias("value"))
     )
 
 
 def write_corpus(pages: DataFrame, path: str) -> DataFrame:
-    """Write ``dump, value`` rows as text, one page per line, and read them back."""
+    """Write ``dump, value`` rows as gzipped text, one page per line, and read them back.
+
+    Every task writes files of its own, so reading them is spread over tasks again.
+    """
     spark = pages.sparkSession
     ensure_absent(spark, path)
-    pages.select("dump", "value").write.partitionBy("dump").text(path)
+    pages.select("dump", "value").write.partitionBy("dump").text(path, compression="gzip")
     return _read(spark, path, "\n").select("dump", "value") if _has_dumps(spark, path) else pages.select("dump", "value")

@@ -53,3 +53,21 @@ def test_pages_of_dumps_become_lines(spark, scratch_dir):
             assert sorted(tuple(r) for r in lines.collect()) == want
         finally:
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_pages_of_dumps_stay_in_place_and_are_stored_compressed(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "large", "dump=a"))
+    text = "".join(f"<page>\nnumber {i} {'text ' * 50}</page>\n" for i in range(500))
+    with open(os.path.join(scratch_dir, "large", "dump=a", "pages.xml"), "w") as f:
+        f.write(text)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pages = read_dump_pages(spark, os.path.join(scratch_dir, "large"))
+        assert "SortMergeJoin" not in pages._jdf.queryExecution().executedPlan().toString()
+        corpus = os.path.join(scratch_dir, "large-corpus")
+        assert write_corpus(pages, corpus).count() == 500
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    stored = sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(corpus) for f in files)
+    assert stored < len(text) / 5
