@@ -1,7 +1,7 @@
 """Other scores over the kept link graph: ranks per topic, and hubs with authorities.
 
-Both run over the same cached edges, partitioned by the page that holds the links. A round
-moves partial sums per target only, as in :mod:`linkrank.operators.rank`.
+Both run over cached edges between pages, partitioned by the page whose score they carry.
+A round moves partial sums per target only, as in :mod:`linkrank.operators.rank`.
 """
 
 from __future__ import annotations
@@ -17,6 +17,16 @@ from linkrank.operators.rank import DEFAULT_CHECKPOINT_EVERY, DEFAULT_DAMPING, D
 from linkrank.workspace import reliable_checkpoint
 
 
+def _dealt(df: DataFrame, key: str) -> DataFrame:
+    """Rows dealt by ``key`` to a fixed number of tasks, so that joins on it move nothing."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def _page_edges(kept: DataFrame, pages: DataFrame) -> DataFrame:
+    """The kept edges that lead to pages; others would only add sums that are dropped."""
+    return kept_edges(kept).join(pages.select(F.col("title").alias("dst")), "dst", "left_semi")
+
+
 def topic_ranks(
     kept: DataFrame,
     topics: Sequence[str],
@@ -37,8 +47,8 @@ def topic_ranks(
         F.when(F.array_contains(targets, topic), 1.0 - damping).otherwise(0.0).alias(f"base_{name}")
         for name, topic in zip(names, topics)
     ]
-    pages = reliable_checkpoint(kept.select("title", *base))
-    edges = kept_edges(kept).persist(StorageLevel.MEMORY_AND_DISK)
+    pages = reliable_checkpoint(_dealt(kept.select("title", *base), "title"))
+    edges = _dealt(_page_edges(kept, pages), "src").persist(StorageLevel.MEMORY_AND_DISK)
     seed = 1.0 / n_pages if n_pages else 0.0
     ranks = pages.select("title", *[F.lit(seed).alias(n) for n in names])
     for r in range(1, iterations + 1):
@@ -63,18 +73,15 @@ def _normalised(scores: DataFrame, name: str) -> DataFrame:
 
 def hubs_and_authorities(kept: DataFrame, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """``title, hub, authority``: pages that link to good pages, and pages that good hubs link to."""
-    pages = reliable_checkpoint(kept.select("title"))
-    # Pages only: a link elsewhere gives nothing in either direction.
-    edges = (
-        kept_edges(kept)
-        .join(pages.select(F.col("title").alias("dst")), "dst", "left_semi")
-        .select("src", "dst", "n")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    pages = reliable_checkpoint(_dealt(kept.select("title"), "title"))
+    edges = _page_edges(kept, pages).select("src", "dst", "n")
+    # Scores pass both ways, so the edges are kept once by either end.
+    by_end = {end: _dealt(edges, end).persist(StorageLevel.MEMORY_AND_DISK) for end in ("src", "dst")}
 
     def passed(scores: DataFrame, score: str, start: str, end: str, name: str) -> DataFrame:
         sums: Column = F.sum(F.col(score) * F.col("n")).alias(name)
-        got = edges.join(scores.withColumnRenamed("title", start), start).groupBy(F.col(end).alias("title")).agg(sums)
+        sent = by_end[start].join(scores.withColumnRenamed("title", start), start)
+        got = sent.groupBy(F.col(end).alias("title")).agg(sums)
         new = pages.join(got, "title", "left").select("title", F.coalesce(name, F.lit(0.0)).alias(name))
         return _normalised(new, name)
 
@@ -82,5 +89,6 @@ def hubs_and_authorities(kept: DataFrame, iterations: int = DEFAULT_ITERATIONS)
     for _ in range(iterations):
         authorities = passed(hubs, "hub", "src", "dst", "authority")
         hubs = passed(authorities, "authority", "dst", "src", "hub")
-    edges.unpersist()
+    for edges in by_end.values():
+        edges.unpersist()
     return hubs.join(authorities, "title")
