@@ -129,3 +129,16 @@ def test_session_shuffle_setting_is_restored(spark):
     state = seeded_state(lines_frame(spark, SMALL_CORPUS))
     rank.rank_pages(state, 2).collect()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_stops_at_the_first_round_without_larger_changes(spark, monkeypatch):
+    monkeypatch.setattr(rank, "ROUNDS_PER_JOB", 4)
+    state = seeded_state(lines_frame(spark, SMALL_CORPUS))
+    with rank.RankGraph(state) as graph:
+        frames = [graph.seed_ranks(), *[ranks for _, ranks in graph.rounds(9)]]
+        ranks = [{r.title: r.rank for r in df.collect()} for df in frames]
+    changes = [max(abs(b[t] - a[t]) for t in b) for a, b in zip(ranks, ranks[1:])]
+    for wanted in (1, 3, 5, 7):
+        result = rank.rank_until_converged(state, tolerance=changes[wanted - 1] * (1 + 1e-9)).collect()
+        assert {r.rounds for r in result} == {wanted}
+        assert {r.title: r.rank for r in result} == pytest.approx(ranks[wanted])
