@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import kept_edges
 from linkrank.operators.rank import DEFAULT_CHECKPOINT_EVERY, DEFAULT_DAMPING, DEFAULT_ITERATIONS
-from linkrank.workspace import reliable_checkpoint
+from linkrank.operators.regions import numbered_links
+from linkrank.workspace import new_work_dir, reliable_checkpoint, stored
 
 
 def _dealt(df: DataFrame, key: str) -> DataFrame:
@@ -66,29 +67,43 @@ def topic_ranks(
 
 def _normalised(scores: DataFrame, name: str) -> DataFrame:
     """Scores divided by the root of the sum of their squares (all zero: unchanged)."""
-    scores = reliable_checkpoint(scores)
     length = (scores.agg(F.sum(F.col(name) * F.col(name))).first()[0] or 0.0) ** 0.5
     return scores.withColumn(name, F.col(name) / F.lit(length or 1.0))
 
 
 def hubs_and_authorities(kept: DataFrame, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
-    """``title, hub, authority``: pages that link to good pages, and pages that good hubs link to."""
-    pages = reliable_checkpoint(_dealt(kept.select("title"), "title"))
-    edges = _page_edges(kept, pages).select("src", "dst", "n")
-    # Scores pass both ways, so the edges are kept once by either end.
-    by_end = {end: _dealt(edges, end).persist(StorageLevel.MEMORY_AND_DISK) for end in ("src", "dst")}
-
-    def passed(scores: DataFrame, score: str, start: str, end: str, name: str) -> DataFrame:
-        sums: Column = F.sum(F.col(score) * F.col("n")).alias(name)
-        sent = by_end[start].join(scores.withColumnRenamed("title", start), start)
-        got = sent.groupBy(F.col(end).alias("title")).agg(sums)
-        new = pages.join(got, "title", "left").select("title", F.coalesce(name, F.lit(0.0)).alias(name))
-        return _normalised(new, name)
-
-    hubs, authorities = pages.withColumn("hub", F.lit(1.0)), pages.withColumn("authority", F.lit(0.0))
-    for _ in range(iterations):
-        authorities = passed(hubs, "hub", "src", "dst", "authority")
-        hubs = passed(authorities, "authority", "dst", "src", "hub")
-    for edges in by_end.values():
-        edges.unpersist()
-    return hubs.join(authorities, "title")
+    """``title, hub, authority``: pages that link to good pages, and pages that good hubs link to.
+
+    Rounds pass numbers instead of titles, and only pages whose score is not 0. Dividing all
+    scores by their length changes no proportion, so it is done once in a few rounds, soon
+    enough for sums to stay far below the largest double.
+    """
+    nodes, links = numbered_links(kept, repeats=True)
+    # Scores pass both ways, so the links are kept once by either end.
+    by_end = {end: _dealt(links, end).persist(StorageLevel.MEMORY_AND_DISK) for end in ("a", "b")}
+
+    def passed(scores: DataFrame, start: str, end: str) -> DataFrame:
+        sent = by_end[start].join(scores.hint("shuffle_hash"), start)
+        return sent.groupBy(end).agg(F.sum("score").alias("score"))
+
+    def settled(scores: DataFrame) -> DataFrame:
+        return _normalised(stored(scores, new_work_dir(kept.sparkSession, "scores")), "score")
+
+    hubs = nodes.select(F.col("node").alias("a"), F.lit(1.0).alias("score"))
+    authorities = hubs.withColumnRenamed("a", "b").limit(0)
+    for r in range(1, iterations + 1):
+        authorities = passed(hubs, "a", "b")
+        if r == iterations:
+            authorities = settled(authorities)
+        hubs = passed(authorities, "b", "a")
+        if r % DEFAULT_CHECKPOINT_EVERY == 0 or r == iterations:
+            hubs = settled(hubs)
+    for ends in by_end.values():
+        ends.unpersist()
+    hub = hubs.select(F.col("a").alias("node"), F.col("score").alias("hub"))
+    authority = authorities.select(F.col("b").alias("node"), F.col("score").alias("authority"))
+    return (
+        nodes.join(hub, "node", "left")
+        .join(authority, "node", "left")
+        .select("title", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("hub", "authority")])
+    )

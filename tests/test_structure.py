@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -138,3 +139,17 @@ def test_hub_and_authority_scores(spark):
     assert got["Guide"].authority == 0 and got["A"].hub == 0
     none = scores.hubs_and_authorities(kept_frame(spark, {"A": ["Red"], "B": [""]})).collect()
     assert [(r.hub, r.authority) for r in none] == [(0, 0), (0, 0)]
+
+
+def test_rounds_of_hub_scores_do_not_carry_titles(spark):
+    rnd = random.Random(5)
+    names = [rnd.randbytes(20_000).hex() for _ in range(20)]
+    graph = {a: rnd.sample(names, 2) for a in names}
+    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def written() -> int:
+        return sum(p.stat().st_size for p in root.rglob("*") if p.is_file())
+
+    before = written()
+    assert scores.hubs_and_authorities(kept_frame(spark, graph)).count() == len(names)
+    assert written() - before < 10 * sum(map(len, names))
