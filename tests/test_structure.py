@@ -153,3 +153,10 @@ def test_rounds_of_hub_scores_do_not_carry_titles(spark):
     before = written()
     assert scores.hubs_and_authorities(kept_frame(spark, graph)).count() == len(names)
     assert written() - before < 10 * sum(map(len, names))
+
+
+def test_page_tables_do_not_pass_the_driver(spark):
+    pages = regions._saved(spark.range(10).withColumnRenamed("id", "node"))
+    labels = regions._saved(spark.range(10).selectExpr("id AS node", "id AS label"))
+    joined = pages.join(labels.filter("label > 3").select("node", "label"), "node")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
