@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+from linkrank.operators import answers
 from linkrank.operators.answers import answer_searches
 from linkrank.sources.dumps import read_dump_pages, write_corpus
 
@@ -71,3 +72,11 @@ def test_pages_of_dumps_stay_in_place_and_are_stored_compressed(spark, scratch_d
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     stored = sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(corpus) for f in files)
     assert stored < len(text) / 5
+
+
+def test_only_postings_of_asked_words_are_moved(spark):
+    index = spark.range(2000).selectExpr("concat('w', id) AS word", "'T' AS title", "1.0D AS rank")
+    asked = index.filter("word LIKE '%7'").select("word")
+    left = {r.word for r in answers.postings_of(asked, index).collect()}
+    assert {r.word for r in asked.collect()} <= left
+    assert len(left) < 220
