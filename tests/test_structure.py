@@ -8,6 +8,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.operators import history, regions, related, scores
 from linkrank.operators.upsert import merge_graph_records
@@ -160,3 +161,12 @@ def test_page_tables_do_not_pass_the_driver(spark):
     labels = regions._saved(spark.range(10).selectExpr("id AS node", "id AS label"))
     joined = pages.join(labels.filter("label > 3").select("node", "label"), "node")
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_pair_of_source_sets_is_compared_once(spark):
+    links = spark.createDataFrame([(s, x) for s in (1, 2) for x in (10, 11, 12)], "source bigint, set bigint")
+    pairs = related._meeting(links, links)
+    assert sorted(map(tuple, pairs.collect())) == [(10, 11), (10, 12), (11, 12)]
+    sizes = links.groupBy("set").agg(F.count("source").alias("n"))
+    both = sorted((r.x, r.y, r.similarity) for r in related._similarities(pairs, links, sizes).collect())
+    assert both == [(a, b, 1.0) for a in (10, 11, 12) for b in (10, 11, 12) if a != b]
