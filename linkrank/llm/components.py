@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from linkrank.llm.common import saved
 from linkrank.operators.skew import join_facts
 
+#: Fewest links worth a file and a task of their own.
+FILE_LINKS = 100_000
+
 
 def _towards_lowest(links: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at its smallest one (``high, low`` rows)."""
@@ -51,6 +54,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             break
         before = state
-        links = saved(_gather_lower(_towards_lowest(links)), "links")
+        files = 1 + state[0] // FILE_LINKS
+        links = saved(_gather_lower(_towards_lowest(links)).coalesce(files), "links")
     roots = links.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
     return links.select(F.col("high").alias("node"), F.col("low").alias("root")).unionByName(roots)

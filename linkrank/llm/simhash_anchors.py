@@ -83,8 +83,11 @@ def _anchor_offsets(spare: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     Returns first place and number per syndrome, then offsets and by how many bits each
     lies beyond the covering radius (``spare`` at most). The nearest anchor is first.
     """
-    words = np.arange(1 << CODE_LENGTH, dtype=np.int64)
-    code = words[_syndromes(words) == 0]
+    # All sums of the generator's shifts: testing all 2**23 words would take 300 MB.
+    code = np.zeros(1, np.int64)
+    for shift in range(CODE_LENGTH - CODE_GENERATOR.bit_length() + 1):
+        code = np.concatenate([code, code ^ (CODE_GENERATOR << shift)])
+    code.sort()
     single = 1 << np.arange(CODE_LENGTH, dtype=np.int64)
     errors = [np.zeros(1, np.int64)]
     for n in range(1, CODE_RADIUS + 1):
@@ -170,7 +173,13 @@ def _near_links(max_bits: int):
         step = max(1, (1 << 24) // max(1, len(sent)))
         for i in range(0, len(own), step):
             part = own[i : i + step]
-            near = np.bitwise_count(part[:, None] ^ sent[None, :]) <= max_bits
+            near = np.empty((len(part), len(sent)), bool)
+            # Differences take eight times the room of the result, so few rows at a time.
+            rows_at_once = max(1, (1 << 20) // max(1, len(sent)))
+            for j in range(0, len(part), rows_at_once):
+                near[j : j + rows_at_once] = (
+                    np.bitwise_count(part[j : j + rows_at_once, None] ^ sent[None, :]) <= max_bits
+                )
             if np.count_nonzero(near) > 2 * (len(part) + len(sent)):
                 rows, cols = (np.array(x, np.int64) for x in zip(*_forest(near)))
             else:

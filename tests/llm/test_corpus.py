@@ -9,6 +9,7 @@ import io
 import os
 import random
 import time
+import tracemalloc
 import zipfile
 
 import numpy as np
@@ -174,6 +175,24 @@ def test_no_near_fingerprint_is_missed(spark, blocks_together):
     assert len({next(iter(g)) for g in groups.values()}) == len(groups)
 
 
+def test_anchors_are_listed_in_little_memory():
+    tracemalloc.start()
+    simhash_anchors._anchor_offsets(1)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 20e6
+
+
+def test_few_links_are_stored_in_one_file(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        links = spark.range(300).select("id", (F.col("id") + 1 - F.col("id") % 3).alias("next"))
+        found = components.connected_components(links)
+        assert len(set(found.inputFiles())) == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_one_document_stays_of_each_group(spark):
     text = "the quick brown fox jumps over the lazy dog " * 3
     rows = [(5, text), (3, text.upper()), (3, text.upper()), (None, text), (7, None), (8, ""), (9, "other words here")]
