@@ -6,7 +6,7 @@ first, so a circle of categories is one row and not all its pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.regions import mutual_groups, numbered_links
@@ -19,13 +19,18 @@ def _saved(df: DataFrame) -> DataFrame:
     return stored(df, new_work_dir(df.sparkSession, "categories"))
 
 
+def categories_named(links: Column | str) -> Column:
+    """The categories that a list of links names, without labels and sections."""
+    cut = F.transform(
+        F.filter(links, lambda link: link.startswith(PREFIX)),
+        lambda link: F.substring_index(F.substring_index(link, "|", 1), "#", 1),
+    )
+    return F.array_distinct(F.filter(cut, lambda name: name.startswith(PREFIX)))
+
+
 def direct_members(pages: DataFrame) -> DataFrame:
     """``title, category``: the categories that each page's links name."""
-    link = F.explode("links").alias("link")
-    named = F.substring_index(F.substring_index("link", "|", 1), "#", 1)
-    return pages.select("title", link).select("title", named.alias("category")).filter(
-        F.col("category").startswith(PREFIX)
-    ).distinct()
+    return pages.select("title", F.explode(categories_named("links")).alias("category")).distinct()
 
 
 def _groups_above(edges: DataFrame, groups: DataFrame) -> DataFrame:

@@ -170,3 +170,10 @@ def test_each_pair_of_source_sets_is_compared_once(spark):
     sizes = links.groupBy("set").agg(F.count("source").alias("n"))
     both = sorted((r.x, r.y, r.similarity) for r in related._similarities(pairs, links, sizes).collect())
     assert both == [(a, b, 1.0) for a in (10, 11, 12) for b in (10, 11, 12) if a != b]
+
+
+def test_pages_without_ways_through_need_no_rounds(spark, monkeypatch):
+    monkeypatch.setattr(regions, "least_leading", lambda *_: pytest.fail("labels were passed on"))
+    edges = spark.createDataFrame([(i, i % 3) for i in range(3, 30)], "a bigint, b bigint")
+    groups = regions.mutual_groups(edges, spark.range(31).withColumnRenamed("id", "node"))
+    assert sorted(tuple(r) for r in groups.collect()) == [(i, i) for i in range(31)]
