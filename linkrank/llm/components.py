@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.common import saved
@@ -34,6 +34,32 @@ def _gather_lower(links: DataFrame) -> DataFrame:
     )
 
 
+def _shorten_few(links: DataFrame) -> DataFrame:
+    """Both steps in one task without a shuffle, for links that fill no more than one file.
+
+    A shuffled round takes a dozen small jobs, whose plans fill the driver's memory.
+    """
+    lowest = F.min("low").over(Window.partitionBy("high"))
+
+    def pairs(*ends: tuple[str, str]) -> Column:
+        return F.inline(F.array(*[F.struct(F.col(a).alias("high"), F.col(b).alias("low")) for a, b in ends]))
+
+    towards = (
+        links.coalesce(1)
+        .select(pairs(("high", "low"), ("low", "high")))
+        .withColumn("lowest", lowest)
+        .filter("low > high")
+        .select(F.col("low").alias("high"), F.least("high", "lowest").alias("low"))
+        .distinct()
+    )
+    return (
+        towards.withColumn("lowest", lowest)
+        .select(pairs(("high", "lowest"), ("low", "lowest")))
+        .filter("high > low")
+        .distinct()
+    )
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of every linked node: ``node, root``, root the smallest node.
 
@@ -55,6 +81,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         before = state
         files = 1 + state[0] // FILE_LINKS
-        links = saved(_gather_lower(_towards_lowest(links)).coalesce(files), "links")
+        shorter = _shorten_few(links) if files == 1 else _gather_lower(_towards_lowest(links)).coalesce(files)
+        links = saved(shorter, "links")
     roots = links.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
     return links.select(F.col("high").alias("node"), F.col("low").alias("root")).unionByName(roots)

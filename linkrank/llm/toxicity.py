@@ -46,12 +46,12 @@ class Model:
 
     def scores(self, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Probability per text, given all texts' terms and where each text's lie."""
-        known = self.weights[terms] != 0
-        before = np.concatenate([[0], np.cumsum(known)])
-        terms, starts, ends = terms[known], before[starts], before[ends]
+        known = np.flatnonzero((self.weights != 0)[terms])
+        terms, starts, ends = terms[known], np.searchsorted(known, starts), np.searchsorted(known, ends)
 
         def sums(values: np.ndarray) -> np.ndarray:
-            total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, 0, np.float64)])
+            total = np.zeros((len(values) + 1, *values.shape[1:]))
+            np.cumsum(values, 0, np.float64, out=total[1:])
             return total[ends] - total[starts]
 
         vectors = self.vectors[terms]
@@ -85,12 +85,19 @@ def terms_of(text: Column) -> Column:
     )
 
 
+def _texts_per_term(texts: list[np.ndarray]) -> np.ndarray:
+    """How many texts hold each term. Texts are counted one by one, never joined."""
+    seen = np.zeros(BUCKETS, np.int64)
+    for text in texts:
+        # A text holds each term once.
+        seen[text] += 1
+    return seen
+
+
 def _telling_terms(texts: list[np.ndarray], labels: np.ndarray, rate: float) -> np.ndarray:
     """Which terms occur in far more or fewer toxic texts than chance explains."""
-    seen, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    seen, toxic = _texts_per_term(texts), np.zeros(BUCKETS)
     for text, label in zip(texts, labels):
-        # A text holds each term once.
-        seen[text] += 1
         toxic[text] += label
     spread = np.sqrt(np.maximum(seen, 1) * rate * (1 - rate))
     return (seen >= MIN_TEXTS) & (np.abs(toxic - seen * rate) > MIN_DEVIATIONS * spread)
@@ -126,13 +133,13 @@ def _meeting_terms(texts: list[np.ndarray], labels: np.ndarray, scores: np.ndarr
         return nothing
     # Toxic texts that are found already say nothing for or against a pair.
     weights = np.where((labels == 1) & ~missed, 0, scores)
-    seen = np.bincount(np.concatenate(texts), minlength=BUCKETS) >= MIN_TEXTS
+    seen = _texts_per_term(texts) >= MIN_TEXTS
     enough = np.log(max(1, int(seen.sum())) ** 2 / 2 / PAIR_ERROR)
     rows = np.flatnonzero(missed)[:MEETING_TEXTS]
     # A term in fewer missed texts than this cannot be surprising enough with any other.
     least = float(np.clip(weights[rows].min(), 1e-6, 0.99))
     fewest = max(MIN_TEXTS, enough / (least - 1 - np.log(least)))
-    often = np.bincount(np.concatenate([texts[i] for i in rows]), minlength=BUCKETS)
+    often = _texts_per_term([texts[i] for i in rows])
     names = np.flatnonzero(often >= fewest)
     names = names[np.argsort(-often[names], kind="stable")][:MEETING_TERMS]
     if len(names) < 2:
@@ -160,14 +167,17 @@ def _meeting_terms(texts: list[np.ndarray], labels: np.ndarray, scores: np.ndarr
         expected += (held[:, chosen] * weights[block, None]).T @ held
     found = _surprise(hits, expected)
     found[np.arange(len(chosen)), chosen] = 0
-    terms, text = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    partner = found.argmax(axis=1)
+    paired = np.zeros(BUCKETS, bool)
+    paired[names[chosen]] = paired[names[partner]] = True
+    held = [t[paired[t]] for t in texts]
+    terms, text = np.concatenate(held), np.repeat(np.arange(len(held)), [len(t) for t in held])
     order = np.argsort(terms, kind="stable")
     terms, text = terms[order], text[order]
 
     def holders(term: int) -> np.ndarray:
         return text[np.searchsorted(terms, term) : np.searchsorted(terms, term, "right")]
 
-    partner = found.argmax(axis=1)
     telling: set[int] = set()
     for i in np.argsort(-found.max(axis=1), kind="stable"):
         if found[i, partner[i]] < enough:
@@ -189,10 +199,12 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Model:
         return Model(0.0, np.zeros(BUCKETS), np.zeros((BUCKETS, FACTORS)))
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
     telling = _telling_terms(texts, labels, rate)
-    ends = np.cumsum([len(t) for t in texts])
     for _ in range(MEETING_ROUNDS):
         model = _fit(texts, labels, telling, rate, seed)
-        scores = model.scores(np.concatenate(texts), np.concatenate([[0], ends[:-1]]), ends)
+        # Other terms have no weight, and all terms together are many times as many.
+        weighed = [t[telling[t]] for t in texts]
+        ends = np.cumsum([len(t) for t in weighed])
+        scores = model.scores(np.concatenate(weighed), np.concatenate([[0], ends[:-1]]), ends)
         more = _meeting_terms(texts, labels, scores)
         if telling[more].all():
             return model
@@ -245,8 +257,12 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
         .select(terms_of(text_of(text_col)).alias("terms"), F.col(label_col).cast("double").alias("label"))
         .toArrow()
     )
-    terms = sample.column("terms").combine_chunks()
-    texts = np.split(terms.flatten().to_numpy(), terms.offsets.to_numpy()[1:-1]) if len(sample) else []
+    texts = []
+    # Views of each chunk: joined chunks would hold every term a second time.
+    for terms in sample.column("terms").chunks:
+        if len(terms):
+            offsets = terms.offsets.to_numpy()
+            texts += np.split(terms.flatten().to_numpy(), offsets[1:-1] - offsets[0])
     return train(texts, sample.column("label").to_numpy())
 
 

@@ -193,6 +193,33 @@ def test_few_links_are_stored_in_one_file(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+@pytest.mark.parametrize("file_links", [components.FILE_LINKS, 50])
+def test_components_of_few_and_many_links(spark, monkeypatch, file_links):
+    monkeypatch.setattr(components, "FILE_LINKS", file_links)
+    rng = random.Random(3)
+    # A long path, a hub, random links, a repeated link and one to itself.
+    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(60, 160)]
+    links += [(rng.randrange(200, 400), rng.randrange(200, 400)) for _ in range(90)] + [(1, 0), (7, 7), (500, 500)]
+    root = {n: n for pair in links if pair[0] != pair[1] for n in pair}
+    for _ in root:
+        for a, b in links:
+            if a != b:
+                root[a] = root[b] = min(root[a], root[b])
+    found = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
+    assert sorted(map(tuple, found.collect())) == sorted(root.items())
+
+
+def test_few_links_take_few_jobs(spark):
+    links = spark.range(300).select("id", (F.col("id") + 1 - F.col("id") % 3).alias("next"))
+    context = spark.sparkContext
+    context.setJobGroup("few links", "components of few links")
+    try:
+        components.connected_components(links)
+        assert len(context.statusTracker().getJobIdsForGroup("few links")) <= 12
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_one_document_stays_of_each_group(spark):
     text = "the quick brown fox jumps over the lazy dog " * 3
     rows = [(5, text), (3, text.upper()), (3, text.upper()), (None, text), (7, None), (8, ""), (9, "other words here")]
@@ -250,6 +277,19 @@ def test_toxic_texts_are_found_on_held_out_rows(spark):
     assert toxicity.toxicity_model(documents.limit(0), marks).weights.any().item() is False
 
 
+def test_terms_without_weight_take_little_memory():
+    weights = np.zeros(toxicity.BUCKETS, np.float32)
+    weights[:10] = 1
+    model = toxicity.Model(0.0, weights, np.zeros((toxicity.BUCKETS, toxicity.FACTORS), np.float32))
+    terms = np.tile(np.arange(4000, dtype=np.int32), 1000)
+    ends = np.arange(4000, len(terms) + 1, 4000)
+    tracemalloc.start()
+    scores = model.scores(terms, ends - 4000, ends)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(scores, 1 / (1 + np.exp(-10))) and most < terms.nbytes
+
+
 def test_missed_texts_without_a_common_term_are_no_obstacle():
     # Made-up terms: toxic texts share nothing with each other, so none can be found.
     texts = [np.array([1, 2, 3]) if i % 5 else np.array([100 + i]) for i in range(60)]
